@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import analytics as A
+from ..operators import quality as QC
+from ..sources.io import read_raw_tables, read_source
+from ..sources.schemas import TIMESTAMPED_TABLES
 from .models import models_from
 
 
@@ -49,3 +53,171 @@ report_portfolio_overview = _model("report_portfolio_overview")
 report_daily_pnl = _model("report_daily_pnl")
 report_ic_dashboard = _model("report_ic_dashboard")
 report_lp_quarterly = _model("report_lp_quarterly")
+
+
+# ---------------------------------------------------------------- data checks
+
+
+def duplicate_key_values(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Key values occurring more than once in the staged models declared unique."""
+    return QC.duplicate_key_values(models_from(spark, source_dir, **options))
+
+
+def null_required_columns(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """NULL counts of the staged columns declared never NULL."""
+    return QC.null_required_columns(models_from(spark, source_dir, **options))
+
+
+def orphan_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged positions whose portfolio is not an active staged portfolio."""
+    m = models_from(spark, source_dir)
+    return QC.orphan_positions(m["stg_positions"], m["stg_portfolios"])
+
+
+def daily_loss_check(spark: SparkSession, source_dir: str, limit: float = QC.DAILY_LOSS_LIMIT) -> DataFrame:
+    """Dates whose PnL over all portfolios is strictly below minus the loss limit."""
+    return QC.daily_loss_check(models_from(spark, source_dir)["fact_portfolio_pnl"], limit)
+
+
+def fiscal_label_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar rows whose stored fiscal labels disagree with the fiscal rules."""
+    return QC.fiscal_label_check(read_source(spark, source_dir, "raw_dates"))
+
+
+def source_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violation counts of the raw tables' declared key checks."""
+    return QC.source_key_checks(read_raw_tables(spark, source_dir))
+
+
+def source_freshness(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Age of the newest loaded row of each time-stamped raw table, graded pass, warn or error."""
+    return QC.source_freshness(read_raw_tables(spark, source_dir, TIMESTAMPED_TABLES), as_of)
+
+
+def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and declared columns of each raw table."""
+    return QC.profile_tables(read_raw_tables(spark, source_dir))
+
+
+def quality_report(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Violation counts of all declared checks over sources, staging, intermediate models and marts."""
+    m = models_from(spark, source_dir, **options)
+    return QC.quality_report(m.raw, m)
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def counterparty_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled volume per counterparty with rating, activity, share and rank."""
+    m = models_from(spark, source_dir)
+    return A.counterparty_exposure(m["stg_trades"], m.raw["raw_counterparties"])
+
+
+def settlement_lag_by_counterparty(spark: SparkSession, source_dir: str, standard_days: int = 2) -> DataFrame:
+    """Settlement timing per counterparty."""
+    return A.settlement_lag_by_counterparty(models_from(spark, source_dir)["stg_trades"], standard_days)
+
+
+def approx_distinct_instruments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct instruments traded per portfolio and month."""
+    return A.approx_distinct_instruments(models_from(spark, source_dir)["stg_trades"])
+
+
+def approx_notional_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile trade size per portfolio."""
+    return A.approx_notional_quantiles(models_from(spark, source_dir)["stg_trades"])
+
+
+def trade_activity_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly settled trading totals by portfolio, fund, month and overall."""
+    m = models_from(spark, source_dir)
+    return A.trade_activity_rollup(m["stg_trades"], m["stg_portfolios"])
+
+
+def position_trade_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot quantity changes against net settled trades since the previous snapshot."""
+    m = models_from(spark, source_dir)
+    return A.position_trade_reconciliation(m["stg_positions"], m["stg_trades"])
+
+
+def portfolio_concentration_topk(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Largest positions per portfolio and snapshot date with cumulative weight."""
+    return A.portfolio_concentration_topk(models_from(spark, source_dir)["int_daily_positions"], k)
+
+
+def exposure_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Market value split by currency, liquidity class and instrument type."""
+    return A.exposure_breakdown(models_from(spark, source_dir)["int_daily_positions"])
+
+
+def maturity_ladder(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Debt holdings bucketed by remaining years to maturity."""
+    m = models_from(spark, source_dir, **options)
+    return A.maturity_ladder(m["int_daily_positions"], m["stg_instruments"])
+
+
+def historical_var(spark: SparkSession, source_dir: str, level: float = 0.95) -> DataFrame:
+    """Historical value at risk and expected shortfall of daily portfolio PnL."""
+    return A.historical_var(models_from(spark, source_dir)["fact_portfolio_pnl"], level)
+
+
+def rolling_portfolio_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rolling four-valuation compounded NAV return and volatility."""
+    return A.rolling_portfolio_volatility(models_from(spark, source_dir)["int_valuation_enriched"])
+
+
+def portfolio_nav_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maximum peak-to-trough NAV decline per portfolio."""
+    return A.portfolio_nav_drawdown(models_from(spark, source_dir)["int_valuation_enriched"])
+
+
+def nav_return_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valuation periods with NAV returns more than three standard deviations from the mean."""
+    return A.nav_return_outliers(models_from(spark, source_dir)["int_valuation_enriched"])
+
+
+def benchmark_excess_return(spark: SparkSession, source_dir: str, benchmark_id: str = "BM_SP500") -> DataFrame:
+    """Valuation-period NAV returns against one benchmark's compounded return."""
+    m = models_from(spark, source_dir)
+    return A.benchmark_excess_return(m["int_valuation_enriched"], m["stg_benchmarks"], benchmark_id)
+
+
+def portfolio_benchmark_beta(spark: SparkSession, source_dir: str, benchmark_id: str = "BM_SP500") -> DataFrame:
+    """Least-squares alpha, beta and R-squared of portfolio returns on one benchmark."""
+    return A.portfolio_benchmark_beta(benchmark_excess_return(spark, source_dir, benchmark_id))
+
+
+def stale_valuations(spark: SparkSession, source_dir: str, as_of=None, max_age_days: int = 120) -> DataFrame:
+    """Active portfolios whose latest valuation is older than the limit, or missing."""
+    m = models_from(spark, source_dir)
+    return A.stale_valuations(m["stg_valuations"], m["stg_portfolios"], as_of, max_age_days)
+
+
+def asof_fund_nav(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fund NAV on every calendar quarter-end with valuations carried forward."""
+    m = models_from(spark, source_dir)
+    return A.asof_fund_nav(m["stg_valuations"], m["stg_portfolios"], m["stg_dates"])
+
+
+def investor_capital_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capital account per investor and fund."""
+    return A.investor_capital_accounts(models_from(spark, source_dir)["stg_cashflows"])
+
+
+def fund_commitment_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Called and distributed capital per fund against its commitment."""
+    m = models_from(spark, source_dir)
+    return A.fund_commitment_utilization(m["stg_fund_structures"], m["stg_cashflows"])
+
+
+def solved_irr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money-weighted IRR per fund and portfolio."""
+    m = models_from(spark, source_dir)
+    return A.solved_irr(m["stg_cashflows"], m["stg_valuations"], m["stg_portfolios"])
+
+
+def fund_pooled_irr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money-weighted IRR per fund over the pooled flows of its portfolios."""
+    m = models_from(spark, source_dir)
+    return A.fund_pooled_irr(m["stg_cashflows"], m["stg_valuations"], m["stg_portfolios"])
