@@ -33,6 +33,13 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
 
 
+def keep_least(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the row least in ``order``, then in the remaining columns (NULL smallest)."""
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
+    return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
+
+
 def running_totals(
     df: DataFrame,
     by: Sequence[str],

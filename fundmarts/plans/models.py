@@ -130,6 +130,10 @@ class ModelSet:
             self._built[name] = self._builders[name]()
         return self._built[name]
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (for example the model read back after writing) wherever ``name`` is needed later."""
+        self._built[name] = df
+
     def __contains__(self, name: str) -> bool:
         return name in self._builders
 

@@ -8,10 +8,15 @@ scheduler or notebook calls; the logic lives in :mod:`fundmarts.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from . import refresh as R
 from ..operators import analytics as A
 from ..operators import quality as QC
-from ..sources.io import read_raw_tables, read_source
+from ..session import work_dir
+from ..sources.io import read_raw_tables, read_source, write_table
+from ..sources.merge import merge_deliveries
+from ..sources.merge import quarantine_invalid_trades as quarantine_invalid_trades_split
 from ..sources.schemas import TIMESTAMPED_TABLES
 from .models import models_from
 
@@ -221,3 +226,42 @@ def fund_pooled_irr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Money-weighted IRR per fund over the pooled flows of its portfolios."""
     m = models_from(spark, source_dir)
     return A.fund_pooled_irr(m["stg_cashflows"], m["stg_valuations"], m["stg_portfolios"])
+
+
+# ---------------------------------------------------------------- loading, upserts and refreshes
+
+load_raw_tables = R.load_raw_tables
+refresh_portfolio_overview = R.refresh_portfolio_overview
+refresh_trading_marts = R.refresh_trading_marts
+refresh_fund_marts = R.refresh_fund_marts
+daily_full_refresh = R.daily_full_refresh
+
+
+def _yearly_batches(deliveries: DataFrame) -> list[DataFrame]:
+    """Split deliveries into one batch per load year, in load order."""
+    years = sorted(r[0] for r in deliveries.select(F.year("loaded_at")).distinct().collect() if r[0] is not None)
+    return [deliveries.filter(F.year("loaded_at") == y) for y in years]
+
+
+def merge_trade_updates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the trade deliveries, one batch per load year, into a current trades table."""
+    deliveries = read_source(spark, source_dir, "raw_trades")
+    target = target or work_dir(spark, "merge_trade_updates")
+    return merge_deliveries(spark, target, _yearly_batches(deliveries), "trade_id").select(*deliveries.columns)
+
+
+def merge_cashflow_updates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the cashflow deliveries, one batch per load year, into a current cashflows table."""
+    deliveries = read_source(spark, source_dir, "raw_cashflows")
+    target = target or work_dir(spark, "merge_cashflow_updates")
+    return merge_deliveries(spark, target, _yearly_batches(deliveries), "cashflow_id").select(*deliveries.columns)
+
+
+def quarantine_invalid_trades(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the valid trades and the quarantined trades with their reason; returns the quarantine."""
+    target = (target or work_dir(spark, "quarantine_invalid_trades")).rstrip("/")
+    raw = read_raw_tables(spark, source_dir, ("raw_trades", "raw_portfolios", "raw_instruments"))
+    valid, quarantine = quarantine_invalid_trades_split(raw["raw_trades"], raw["raw_portfolios"], raw["raw_instruments"])
+    write_table(valid, f"{target}/valid_trades")
+    write_table(quarantine, f"{target}/quarantined_trades")
+    return spark.read.parquet(f"{target}/quarantined_trades")

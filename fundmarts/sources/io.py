@@ -97,8 +97,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     fs, target = _hadoop_fs(spark, path)
     if not fs.exists(target):
         return None
-    rows = spark.read.text(path).collect()
-    return "\n".join(r.value for r in rows)
+    stream = fs.open(target)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def write_models(spark: SparkSession, models: Mapping[str, DataFrame], target: str, run_id: str) -> dict[str, int]:
