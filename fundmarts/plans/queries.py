@@ -14,6 +14,7 @@ from . import refresh as R
 from ..operators import analytics as A
 from ..operators import quality as QC
 from ..session import work_dir
+from ..streaming import jobs as ST
 from ..sources.io import read_raw_tables, read_source, write_table
 from ..sources.merge import merge_deliveries
 from ..sources.merge import quarantine_invalid_trades as quarantine_invalid_trades_split
@@ -265,3 +266,12 @@ def quarantine_invalid_trades(spark: SparkSession, source_dir: str, target: str
     write_table(valid, f"{target}/valid_trades")
     write_table(quarantine, f"{target}/quarantined_trades")
     return spark.read.parquet(f"{target}/quarantined_trades")
+
+
+# ---------------------------------------------------------------- streams
+
+stream_trade_totals = ST.stream_trade_totals
+stream_daily_trade_windows = ST.stream_daily_trade_windows
+stream_trade_dedup = ST.stream_trade_dedup
+stream_cashflow_totals = ST.stream_cashflow_totals
+stream_current_holdings = ST.stream_current_holdings
