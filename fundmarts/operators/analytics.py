@@ -505,7 +505,7 @@ def solve_irr(amounts: np.ndarray, years: np.ndarray, tolerance: float = 1e-6) -
     for _ in range(200):
         mid = 0.5 * (lo + hi)
         f_mid = _npv(mid, amounts, years)
-        if abs(f_mid) <= tolerance * scale * 1e-3 or hi - lo < 1e-15:
+        if f_mid == 0.0 or hi - lo <= 1e-15 * max(1.0, abs(mid)):
             return mid
         if (f_mid < 0) == (f_lo < 0):
             lo, f_lo = mid, f_mid
