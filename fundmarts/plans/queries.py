@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from . import refresh as R
 from ..operators import analytics as A
+from ..operators import prediction as P
 from ..operators import quality as QC
 from ..session import work_dir
 from ..streaming import jobs as ST
@@ -275,3 +276,18 @@ stream_daily_trade_windows = ST.stream_daily_trade_windows
 stream_trade_dedup = ST.stream_trade_dedup
 stream_cashflow_totals = ST.stream_cashflow_totals
 stream_current_holdings = ST.stream_current_holdings
+
+
+# ---------------------------------------------------------------- forecasts and risk scores
+
+
+def nav_forecast(spark: SparkSession, source_dir: str, benchmark_id: str = "BM_SP500") -> DataFrame:
+    """Next quarter-end NAV per portfolio from its history and one benchmark."""
+    m = models_from(spark, source_dir, benchmark_id=benchmark_id)
+    return P.nav_forecast(m["int_valuation_enriched"], m["stg_benchmarks"], m["int_benchmark_returns"], benchmark_id)
+
+
+def trade_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure probability of each pending trade, learned from settled and failed trades."""
+    raw = read_raw_tables(spark, source_dir, ("raw_trades", "raw_counterparties", "raw_instruments"))
+    return P.trade_failure_risk(raw["raw_trades"], raw["raw_counterparties"], raw["raw_instruments"])
