@@ -41,13 +41,16 @@ def read_raw_tables(spark: SparkSession, location: str, tables: Iterable[str] =
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a raw CSV file with a header under the table's declared schema.
 
-    An empty field is NULL. Any value that cannot be read as its declared type
-    fails the job (``FAILFAST``) instead of turning into NULL.
+    An empty field is NULL and text is never trimmed. Any value that cannot be
+    read as its declared type fails the job (``FAILFAST``) instead of turning
+    into NULL.
     """
     return (
         spark.read.schema(raw_schema(table))
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
         .csv(path)
     )
@@ -77,20 +80,23 @@ def _hadoop_fs(spark: SparkSession, path: str):
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through the Hadoop file system of ``path``.
 
-    The file is written under a temporary name and renamed into place, so a
-    reader sees either the old or the new content.
+    The file is written under a temporary name and renamed over the old one in
+    a single step, so a reader always finds either the old or the new content.
     """
     fs, target = _hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
+    sc = spark.sparkContext
+    jvm = sc._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration())
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files.rename(files.makeQualified(tmp), files.makeQualified(target), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
