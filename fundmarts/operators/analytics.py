@@ -558,3 +558,64 @@ def fund_pooled_irr(cashflows: DataFrame, valuations: DataFrame, portfolios: Dat
     """Money-weighted IRR per fund, pooling the flows of all its portfolios."""
     keys = ["fund_id"]
     return _irr_groups(_netted_flows(irr_flows(cashflows, valuations, portfolios), keys), keys)
+
+
+# ---------------------------------------------------------------- roll-forwards and turnover
+
+
+def fund_nav_bridge(fund_nav_asof: DataFrame, cashflows: DataFrame) -> DataFrame:
+    """Quarterly NAV roll-forward per fund: opening NAV, flows, value change and closing NAV.
+
+    Closing NAV is the fund's quarter-end NAV with valuations carried forward
+    (see :func:`asof_fund_nav`); opening NAV is the previous quarter-end's.
+    Calls, distributions and fees are the stored amounts of the fund's
+    cashflows dated in the quarter (fees are stored negative). The value change
+    is what the flows do not explain: closing - opening - calls +
+    distributions - fees. The first quarter of a fund has no opening NAV and no
+    value change.
+    """
+    kind, amount = F.col("cashflow_type"), F.col("amount")
+    flows = (
+        cashflows.filter(F.col("cashflow_date").isNotNull())
+        .groupBy("fund_id", F.last_day(F.add_months(F.trunc("cashflow_date", "quarter"), 2)).alias("as_of_date"))
+        .agg(
+            F.sum(F.when(kind == "capital_call", amount)).alias("calls"),
+            F.sum(F.when(kind == "distribution", amount)).alias("distributions"),
+            F.sum(F.when(kind == "management_fee", amount)).alias("fees"),
+        )
+    )
+    order = Window.partitionBy("fund_id").orderBy("as_of_date")
+    nav = fund_nav_asof.select(
+        "fund_id", "as_of_date", F.lag("fund_nav").over(order).alias("opening_nav"), F.col("fund_nav").alias("closing_nav")
+    )
+    joined = nav.join(flows, ["fund_id", "as_of_date"], "left")
+    calls, dists, fees = (_zero_if_null(F.col(c)) for c in ("calls", "distributions", "fees"))
+    change = F.col("closing_nav") - F.col("opening_nav") - calls + dists - fees
+    return joined.select(
+        "fund_id", F.col("as_of_date").alias("quarter_end"), "opening_nav",
+        calls.alias("calls"), dists.alias("distributions"), fees.alias("fees"),
+        change.cast("decimal(32,2)").alias("value_change"), "closing_nav",
+    )
+
+
+def portfolio_turnover(trades: DataFrame, summary: DataFrame) -> DataFrame:
+    """Monthly settled gross notional per portfolio against its month-end market value.
+
+    ``turnover`` is the month's gross traded notional over the market value of
+    the portfolio's snapshot on the last day of that month, NULL unless that
+    value is positive. Months with trades but no month-end snapshot keep NULL
+    snapshot values.
+    """
+    traded = (
+        trades.filter(F.col("portfolio_id").isNotNull() & F.col("trade_date").isNotNull())
+        .groupBy("portfolio_id", F.trunc("trade_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("num_trades"), F.sum(F.abs("notional_amount")).alias("gross_notional"))
+    )
+    month_end = summary.filter(F.col("position_date") == F.last_day("position_date")).groupBy(
+        "portfolio_id", F.trunc("position_date", "month").alias("month")
+    ).agg(F.sum("total_market_value").alias("month_end_market_value"))
+    joined = traded.join(month_end, ["portfolio_id", "month"], "left")
+    return joined.select(
+        "portfolio_id", "month", "num_trades", "gross_notional", "month_end_market_value",
+        posn("gross_notional", "month_end_market_value").alias("turnover"),
+    )

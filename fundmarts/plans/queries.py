@@ -291,3 +291,15 @@ def trade_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure probability of each pending trade, learned from settled and failed trades."""
     raw = read_raw_tables(spark, source_dir, ("raw_trades", "raw_counterparties", "raw_instruments"))
     return P.trade_failure_risk(raw["raw_trades"], raw["raw_counterparties"], raw["raw_instruments"])
+
+
+def fund_nav_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly NAV roll-forward per fund."""
+    m = models_from(spark, source_dir)
+    return A.fund_nav_bridge(A.asof_fund_nav(m["stg_valuations"], m["stg_portfolios"], m["stg_dates"]), m["stg_cashflows"])
+
+
+def portfolio_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly settled gross notional per portfolio against month-end market value."""
+    m = models_from(spark, source_dir)
+    return A.portfolio_turnover(m["stg_trades"], m["fact_portfolio_summary"])
