@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (
     as_double,
+    calculate_dpi,
     calculate_return,
+    calculate_tvpi,
     compounded,
     div0,
     finite_or_null,
@@ -283,7 +285,7 @@ def int_irr_calculations(cashflows: DataFrame, valuations: DataFrame, portfolios
     days = F.datediff("last_cashflow_date", "first_cashflow_date")
     years = days / F.lit(365.25)
     invested = F.col("total_invested")
-    tvpi = posn(F.col("total_distributed") + F.col("terminal_value"), invested)
+    tvpi = calculate_tvpi("total_distributed", "terminal_value", invested)
     irr = F.when(
         (invested > 0) & (F.col("investment_years") > 0) & (F.col("tvpi") >= 0),
         finite_or_null(F.pow(F.col("tvpi"), F.lit(1.0) / F.col("investment_years")) - F.lit(1.0)),
@@ -294,7 +296,7 @@ def int_irr_calculations(cashflows: DataFrame, valuations: DataFrame, portfolios
             days.alias("investment_days"), years.alias("investment_years"),
             "total_invested", "total_distributed", "terminal_value", "net_cashflow",
             tvpi.alias("tvpi"),
-            posn("total_distributed", invested).alias("dpi"),
+            calculate_dpi("total_distributed", invested).alias("dpi"),
             posn("terminal_value", invested).alias("rvpi"),
         )
         .withColumn("approx_irr", irr)

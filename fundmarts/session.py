@@ -37,12 +37,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a folder every executor can reach, and jobs
-    keep their state and outputs under it. Only when it is unset, as in a local
-    test session, a fresh local folder is created and set on the session.
+    keep their state and outputs under it; a cluster session without it is an
+    error. Only a local session without it (as in tests) gets a fresh local
+    folder, which is then set on the session.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="fundmarts-checkpoint-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
