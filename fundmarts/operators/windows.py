@@ -7,8 +7,8 @@ every shuffle keyed finely enough to spread such a key:
 * :func:`running_totals` splits a running sum by day: a window within each
   (key, day) plus the running total of earlier day totals, which is computed on
   the small per-day aggregate and joined back on (key, day).
-* :func:`keep_greatest` keeps one row per key with a grouped ``max`` over a
-  struct, which Spark aggregates partially on the map side before shuffling.
+* :func:`keep_greatest` keeps one row per fine-grained key (trade, cashflow,
+  portfolio-instrument-day) with ``row_number`` over that key.
 """
 
 from __future__ import annotations
@@ -21,23 +21,28 @@ from pyspark.sql import functions as F
 _FAR_DATE = "9999-12-31"
 
 
+def _keep_first(df: DataFrame, keys: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*ordering)
+    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
+
+
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row greatest in ``order``, then in the remaining columns.
 
     Columns are compared in the given order, each descending with NULL as the
-    smallest value. Rows equal in every column are interchangeable. Column
-    order of ``df`` is preserved.
+    smallest value. Rows equal in every column are interchangeable. The keys
+    this is used with are nearly unique, so a window over the key shuffle is
+    cheaper than a grouped aggregate whose map-side partial step would remove
+    almost nothing; the keys are fine-grained, so no partition is hot.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    picked = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_best"))
-    return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
+    return _keep_first(df, keys, [F.col(c).desc_nulls_last() for c in [*order, *rest]])
 
 
 def keep_least(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row least in ``order``, then in the remaining columns (NULL smallest)."""
     rest = [c for c in df.columns if c not in keys and c not in order]
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
-    return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
+    return _keep_first(df, keys, [F.col(c).asc_nulls_first() for c in [*order, *rest]])
 
 
 def running_totals(
