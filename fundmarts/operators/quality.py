@@ -232,12 +232,51 @@ def profile_tables(raw: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def model_check_counts(df: DataFrame, model: str, unique: Sequence[str], not_null: Sequence[str]) -> DataFrame:
+    """(model, check_type, column_name, failures) for a model's declared checks, in few passes.
+
+    One grouped pass per unique column yields both its duplicated-value count
+    and its NULL count; the remaining not-NULL columns share one more pass.
+    """
+    frames = []
+    for c in unique:
+        counted = key_check_counts(df, model, c, unique=True)
+        if c not in not_null:
+            counted = counted.filter(F.col("check_type") == "unique")
+        frames.append(counted.select(F.col("table_name").alias("model"), "check_type", "column_name", "failures"))
+    rest = [c for c in not_null if c not in unique]
+    if rest:
+        frames.append(
+            null_counts(df, model, rest).select("model", F.lit("not_null").alias("check_type"), "column_name", F.col("null_rows").alias("failures"))
+        )
+    return _union(frames)
+
+
+def _declared_checks() -> dict[str, tuple[str, list[str], list[str]]]:
+    """Per model: its layer, unique columns and not-NULL columns, in declaration order."""
+    plan: dict[str, tuple[str, list[str], list[str]]] = {}
+
+    def add(layer: str, model: str, check: str, column: str) -> None:
+        entry = plan.setdefault(model, (layer, [], []))
+        (entry[1] if check == "unique" else entry[2]).append(column)
+
+    for m, c in STAGING_UNIQUE:
+        add("staging", m, "unique", c)
+    for m, c in STAGING_NOT_NULL:
+        add("staging", m, "not_null", c)
+    for m, check, c in MODEL_CHECKS:
+        add("intermediate" if m.startswith("int_") else "mart", m, check, c)
+    return plan
+
+
 def quality_report(raw: Mapping[str, DataFrame], models: Mapping[str, DataFrame], limit: int | float = DAILY_LOSS_LIMIT) -> DataFrame:
     """Violation count of every declared check over sources, staging, intermediate models and marts.
 
     Columns: layer, model, check_type, column_name, failures. Unique checks
     count duplicated values, not-NULL checks NULL rows, the relationship check
-    orphan rows and the loss check failing dates; 0 passes.
+    orphan rows and the loss check failing dates; 0 passes. Checks on one
+    model are counted together, so each model is read in as few passes as its
+    unique keys allow.
     """
 
     def row(layer: str, model: str, check: str, column: str, counted: DataFrame) -> DataFrame:
@@ -255,22 +294,16 @@ def quality_report(raw: Mapping[str, DataFrame], models: Mapping[str, DataFrame]
             F.col("failures").cast("bigint").alias("failures"),
         )
     ]
-    for m, c in STAGING_UNIQUE:
-        frames.append(row("staging", m, "unique", c, count_rows(check_unique(models[m], c))))
-    frames.append(
-        null_required_columns(models).select(
-            F.lit("staging").alias("layer"), "model", F.lit("not_null").alias("check_type"), "column_name",
-            F.col("null_rows").alias("failures"),
+    for model, (layer, unique, not_null) in _declared_checks().items():
+        frames.append(
+            model_check_counts(models[model], model, unique, not_null).select(
+                F.lit(layer).alias("layer"), "model", "check_type", "column_name", F.col("failures").cast("bigint").alias("failures")
+            )
         )
-    )
     frames.append(
         row("staging", "stg_positions", "relationships", "portfolio_id",
             count_rows(orphan_positions(models["stg_positions"], models["stg_portfolios"])))
     )
-    for m, check, c in MODEL_CHECKS:
-        layer = "intermediate" if m.startswith("int_") else "mart"
-        offending = check_unique(models[m], c) if check == "unique" else check_not_null(models[m], c)
-        frames.append(row(layer, m, check, c, count_rows(offending)))
     frames.append(row("mart", "fact_portfolio_pnl", "daily_loss", "position_daily_pnl",
                       count_rows(daily_loss_check(models["fact_portfolio_pnl"], limit))))
     return _union(frames)
