@@ -8,10 +8,10 @@ kept in the stream's checkpoint folder; per-key state and results are
 batch applied, so a batch replayed after a restart is skipped and nothing is
 lost or counted twice. Every batch publishes an updated result as rows arrive.
 
-Where the result is an order-independent aggregate per key (the latest
-holding per portfolio and instrument), Spark's own streaming aggregation keeps
-the state in its state store and only the changed keys are merged into the
-result.
+Per-key state lives in Spark's state store wherever the result allows it: the
+latest holding per portfolio and instrument is a streaming aggregation, and
+the trade and cashflow totals keep each id's current version with
+``applyInPandasWithState`` and fold only signed changes into their totals.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,81 +62,141 @@ def _run(stream: DataFrame, paths: StreamPaths, handle: Callable[[DataFrame, int
     query.awaitTermination()
 
 
-def _zero(c: str):
-    return F.coalesce(F.col(c), F.lit(0).cast("decimal(28,2)"))
-
-
 # ---------------------------------------------------------------- corrections-aware totals
 
+TRADE_STATE = "loaded_at timestamp, portfolio_id string, settled boolean, notional decimal(18,2)"
+TRADE_DELTA = "portfolio_id string, d_trades bigint, d_priced bigint, d_gross decimal(28,2), d_net decimal(28,2)"
+CASHFLOW_STATE = "loaded_at timestamp, fund_id string, portfolio_id string, cashflow_date date, cashflow_type string, amount decimal(18,2)"
+CASHFLOW_DELTA = (
+    "fund_id string, portfolio_id string, cashflow_date date, d_cashflows bigint, "
+    "d_called decimal(28,2), d_distributed decimal(28,2), d_net decimal(28,2)"
+)
 
-def trade_totals_from_current(current: DataFrame) -> DataFrame:
-    """Settled count and notional per portfolio over the current version of each trade."""
-    settled = current.filter(F.col("status") == "settled")
-    return settled.groupBy("portfolio_id").agg(
-        F.count(F.lit(1)).alias("num_trades"),
-        F.sum(F.abs("notional_amount")).alias("gross_notional"),
-        F.sum("notional_amount").alias("net_notional"),
-    )
-
-
-def cashflow_totals_from_current(current: DataFrame) -> DataFrame:
-    """Called, distributed and net amounts per fund and portfolio over the current cashflow versions."""
-    kind, amount = F.col("cashflow_type"), F.col("amount")
-    return current.groupBy("fund_id", "portfolio_id").agg(
-        F.sum(F.when(kind == "capital_call", amount)).alias("called"),
-        F.sum(F.when(kind == "distribution", amount)).alias("distributed"),
-        F.sum(amount).alias("net_amount"),
-        F.count(F.lit(1)).alias("num_cashflows"),
-        F.max("cashflow_date").alias("last_cashflow_date"),
-    ).select(
-        "fund_id", "portfolio_id", _zero("called").alias("called"), _zero("distributed").alias("distributed"),
-        _zero("net_amount").alias("net_amount"), "num_cashflows", "last_cashflow_date",
-    )
 
+def _latest_delivery(frames) -> pd.Series:
+    pdf = pd.concat(list(frames), ignore_index=True)
+    return pdf.loc[pdf["loaded_at"].idxmax()]
 
-def _latest_version_job(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    key: str,
-    summarize: Callable[[DataFrame], DataFrame],
-    root: str | None,
-    files_per_batch: int | None,
-    job: str,
-) -> DataFrame:
-    paths = StreamPaths(root or work_dir(spark, job))
-    current = VersionedTable(spark, paths.table("current"))
-    result = VersionedTable(spark, paths.table("result"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if upsert_latest(current, batch, [key], ["loaded_at"], batch=batch_id):
-            result.commit(summarize(current.read()), batch_id)
-
-    _run(delivery_stream(spark, source, table, files_per_batch), paths, handle)
-    return result.read()
+def _trade_versions(key, frames, state):
+    """Per trade id: retract the previous version's contribution and add the latest one's."""
+    latest = _latest_delivery(frames)
+    rows = []
+    if state.exists:
+        old_loaded, old_portfolio, old_settled, old_notional = state.get
+        if pd.Timestamp(old_loaded) >= pd.Timestamp(latest["loaded_at"]):
+            yield pd.DataFrame(rows, columns=["portfolio_id", "d_trades", "d_priced", "d_gross", "d_net"])
+            return
+        if old_settled:
+            priced = old_notional is not None
+            rows.append((old_portfolio, -1, -1 if priced else 0, -abs(old_notional) if priced else None, -old_notional if priced else None))
+    notional = None if pd.isna(latest["notional_amount"]) else latest["notional_amount"]
+    portfolio = None if pd.isna(latest["portfolio_id"]) else latest["portfolio_id"]
+    settled = latest["status"] == "settled"
+    if settled:
+        priced = notional is not None
+        rows.append((portfolio, 1, 1 if priced else 0, abs(notional) if priced else None, notional))
+    state.update((latest["loaded_at"], portfolio, bool(settled), notional))
+    yield pd.DataFrame(rows, columns=["portfolio_id", "d_trades", "d_priced", "d_gross", "d_net"])
+
+
+def _cashflow_versions(key, frames, state):
+    """Per cashflow id: retract the previous version's contribution and add the latest one's."""
+    latest = _latest_delivery(frames)
+    columns = ["fund_id", "portfolio_id", "cashflow_date", "d_cashflows", "d_called", "d_distributed", "d_net"]
+
+    def contribution(fund, portfolio, day, kind, amount, sign):
+        value = None if amount is None else sign * amount
+        return (fund, portfolio, day, sign, value if kind == "capital_call" else None,
+                value if kind == "distribution" else None, value)
+
+    def clean(v):
+        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+    rows = []
+    if state.exists:
+        old = state.get
+        if pd.Timestamp(old[0]) >= pd.Timestamp(latest["loaded_at"]):
+            yield pd.DataFrame(rows, columns=columns)
+            return
+        rows.append(contribution(old[1], old[2], old[3], old[4], old[5], -1))
+    new = tuple(clean(latest[c]) for c in ("fund_id", "portfolio_id", "cashflow_date", "cashflow_type", "amount"))
+    rows.append(contribution(*new, 1))
+    state.update((latest["loaded_at"], *new))
+    yield pd.DataFrame(rows, columns=columns)
+
+
+def _fold(result: VersionedTable, deltas: DataFrame, keys: list[str], measures: list[str], batch_id: int) -> None:
+    """Add a batch of signed contributions into the totals table, once per batch."""
+    last = result.last_batch()
+    if last is not None and batch_id <= last:
+        return
+    summed = deltas.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    previous = result.read()
+    if previous is not None:
+        summed = previous.unionByName(summed).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    typed = summed.select(*keys, *[F.col(m).cast(deltas.schema[m].dataType) for m in measures])
+    result.commit(typed, batch_id)
 
 
 def stream_trade_totals(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Settled trade count and notional per portfolio, maintained from the trade delivery stream.
 
-    The current version of each trade is its delivery with the greatest load
-    time, so a correction that cancels a trade removes it from the totals.
+    Spark's state store keeps each trade's current version (its delivery with
+    the greatest load time). A newer version emits the retraction of the old
+    contribution and the new one, so a correction that cancels a trade removes
+    it from the totals; a late older delivery changes nothing. Each batch folds
+    only these signed contributions into the per-portfolio totals.
     """
-    return _latest_version_job(
-        spark, _source(source_dir, "raw_trades"), "raw_trades", "trade_id", trade_totals_from_current, root,
-        files_per_batch, "stream_trade_totals",
+    paths = StreamPaths(root or work_dir(spark, "stream_trade_totals"))
+    result = VersionedTable(spark, paths.table("totals"))
+    deltas = (
+        delivery_stream(spark, _source(source_dir, "raw_trades"), "raw_trades", files_per_batch)
+        .select("trade_id", "portfolio_id", "status", "notional_amount", "loaded_at")
+        .groupBy("trade_id")
+        .applyInPandasWithState(_trade_versions, TRADE_DELTA, TRADE_STATE, "append", "NoTimeout")
+    )
+    measures = ["d_trades", "d_priced", "d_gross", "d_net"]
+    _run(deltas, paths, lambda batch, batch_id: _fold(result, batch, ["portfolio_id"], measures, batch_id))
+    totals = result.read()
+    return totals.filter(F.col("d_trades") > 0).select(
+        "portfolio_id",
+        F.col("d_trades").alias("num_trades"),
+        F.when(F.col("d_priced") > 0, F.col("d_gross")).alias("gross_notional"),
+        F.when(F.col("d_priced") > 0, F.col("d_net")).alias("net_notional"),
     )
 
 
 def stream_cashflow_totals(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Called, distributed and net amounts per fund and portfolio from the cashflow delivery stream.
 
-    A re-dated correction replaces the original version.
+    Each cashflow's current version lives in Spark's state store; a re-dated
+    correction retracts the original. Totals are folded per fund, portfolio
+    and date, so the latest cashflow date stays exact when a date is retracted.
     """
-    return _latest_version_job(
-        spark, _source(source_dir, "raw_cashflows"), "raw_cashflows", "cashflow_id", cashflow_totals_from_current, root,
-        files_per_batch, "stream_cashflow_totals",
+    paths = StreamPaths(root or work_dir(spark, "stream_cashflow_totals"))
+    result = VersionedTable(spark, paths.table("totals"))
+    deltas = (
+        delivery_stream(spark, _source(source_dir, "raw_cashflows"), "raw_cashflows", files_per_batch)
+        .select("cashflow_id", "fund_id", "portfolio_id", "cashflow_date", "cashflow_type", "amount", "loaded_at")
+        .groupBy("cashflow_id")
+        .applyInPandasWithState(_cashflow_versions, CASHFLOW_DELTA, CASHFLOW_STATE, "append", "NoTimeout")
     )
+    keys = ["fund_id", "portfolio_id", "cashflow_date"]
+    measures = ["d_cashflows", "d_called", "d_distributed", "d_net"]
+    _run(deltas, paths, lambda batch, batch_id: _fold(result, batch, keys, measures, batch_id))
+    live = result.read().filter(F.col("d_cashflows") > 0)
+    return live.groupBy("fund_id", "portfolio_id").agg(
+        _zero_sum("d_called").alias("called"),
+        _zero_sum("d_distributed").alias("distributed"),
+        _zero_sum("d_net").alias("net_amount"),
+        F.sum("d_cashflows").alias("num_cashflows"),
+        F.max("cashflow_date").alias("last_cashflow_date"),
+    )
+
+
+def _zero_sum(c: str):
+    return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)")
 
 
 def _source(source_dir: str, table: str) -> str:
