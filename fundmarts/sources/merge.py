@@ -46,12 +46,17 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/v{s['version']}")
 
-    def commit(self, df: DataFrame, batch: int | None = None) -> int:
-        """Write ``df`` as the next version and make it current; returns the version number."""
+    def commit(self, df: DataFrame, batch: int | None = None, meta: dict | None = None) -> int:
+        """Write ``df`` as the next version and make it current; returns the version number.
+
+        ``meta`` is a small JSON-serialisable record kept with the version
+        (for example a running maximum), published atomically with it.
+        """
         s = self.state()
         version = 0 if s is None else s["version"] + 1
         df.write.mode("overwrite").parquet(f"{self.path}/v{version}")
-        write_text(self.spark, f"{self.path}/{POINTER}", json.dumps({"version": version, "batch": batch}))
+        pointer = {"version": version, "batch": batch, "meta": meta or {}}
+        write_text(self.spark, f"{self.path}/{POINTER}", json.dumps(pointer))
         return version
 
 

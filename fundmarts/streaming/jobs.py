@@ -23,7 +23,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.windows import keep_least
 from ..session import work_dir
 from ..sources.merge import VersionedTable, upsert_latest
 from ..sources.schemas import raw_schema
@@ -207,29 +206,36 @@ def _source(source_dir: str, table: str) -> str:
 # ---------------------------------------------------------------- first delivery per trade
 
 
+def _first_delivery(key, frames, state):
+    """Emit a trade id's earliest delivery the first time the id is seen; later ones are dropped."""
+    pdf = pd.concat(list(frames), ignore_index=True)
+    if state.exists:
+        yield pdf.iloc[0:0]
+        return
+    state.update((True,))
+    yield pdf.loc[[pdf["loaded_at"].idxmin()]]
+
+
 def stream_trade_dedup(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Forward each trade id once, as its earliest delivery; later deliveries are dropped.
 
-    Each batch keeps its earliest delivery per trade id and forwards the ids
-    not seen in earlier batches into the ``forwarded`` table, one folder per
+    Spark's state store remembers which ids were forwarded. Each batch's
+    forwarded rows are written to the ``forwarded`` table, one folder per
     batch (rewritten, not appended, when a batch is replayed).
     """
     paths = StreamPaths(root or work_dir(spark, "stream_trade_dedup"))
     forwarded = paths.table("forwarded")
-    seen = VersionedTable(spark, paths.table("seen"))
     columns = raw_schema("raw_trades").fieldNames()
+    firsts = (
+        delivery_stream(spark, _source(source_dir, "raw_trades"), "raw_trades", files_per_batch)
+        .groupBy("trade_id")
+        .applyInPandasWithState(_first_delivery, raw_schema("raw_trades"), "seen boolean", "append", "NoTimeout")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last = seen.last_batch()
-        if last is not None and batch_id <= last:
-            return
-        firsts = keep_least(batch, ["trade_id"], ["loaded_at"])
-        known = seen.read()
-        fresh = firsts if known is None else firsts.join(known.select("trade_id"), "trade_id", "left_anti")
-        fresh.select(*columns).write.mode("overwrite").parquet(f"{forwarded}/batch={batch_id}")
-        upsert_latest(seen, fresh.select("trade_id", "loaded_at"), ["trade_id"], ["loaded_at"], batch=batch_id, earliest=True)
+        batch.select(*columns).write.mode("overwrite").parquet(f"{forwarded}/batch={batch_id}")
 
-    _run(delivery_stream(spark, _source(source_dir, "raw_trades"), "raw_trades", files_per_batch), paths, handle)
+    _run(firsts, paths, handle)
     return spark.read.schema(raw_schema("raw_trades")).parquet(f"{forwarded}/batch=*").select(*columns)
 
 
@@ -315,49 +321,48 @@ def stream_daily_trade_windows(
 
     A delivery is late when its trade date is more than the delay before the
     greatest trade date among deliveries loaded strictly earlier, so lateness
-    does not depend on batch boundaries. Exact repeats count once. Late
-    deliveries go to the ``late`` side table and are counted per date.
+    does not depend on batch boundaries. Exact repeats are dropped by Spark's
+    streaming de-duplication on (trade_id, loaded_at). The greatest trade date
+    seen so far is one value kept with each committed result. Late deliveries
+    go to the ``late`` side table and are counted per date.
     """
     paths = StreamPaths(root or work_dir(spark, "stream_daily_trade_windows"))
-    seen = VersionedTable(spark, paths.table("seen"))
     result = VersionedTable(spark, paths.table("result"))
     late_side = paths.table("late")
     columns = raw_schema("raw_trades").fieldNames()
+    fresh = delivery_stream(spark, _source(source_dir, "raw_trades"), "raw_trades", files_per_batch).dropDuplicates(
+        ["trade_id", "loaded_at"]
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last = result.last_batch()
-        if last is not None and batch_id <= last:
+        state = result.state()
+        if state is not None and state["batch"] is not None and batch_id <= state["batch"]:
             return
-        known = seen.read()
-        prior = None
-        fresh = batch.dropDuplicates(["trade_id", "loaded_at"])
-        if known is not None:
-            earlier = known.filter(F.col("batch") < batch_id)
-            fresh = fresh.join(earlier.select("trade_id", "loaded_at"), ["trade_id", "loaded_at"], "left_anti")
-            prior_value = earlier.agg(F.max("trade_date")).collect()[0][0]
-            prior = None if prior_value is None else F.lit(prior_value)
-        classified = classify_lateness(fresh, delay_days, prior).persist()
-        classified.filter(F.col("late")).select(*columns).write.mode("overwrite").parquet(f"{late_side}/batch={batch_id}")
-        upsert_latest(
-            seen, classified.select("trade_id", "loaded_at", "trade_date", F.lit(batch_id).alias("batch")),
-            ["trade_id", "loaded_at"], ["batch"], batch=batch_id, earliest=True,
-        )
-        update = daily_windows(classified)
-        previous = result.read()
-        if previous is not None:
-            update = (
-                previous.unionByName(update)
-                .groupBy("trade_date")
-                .agg(F.sum("num_trades").alias("num_trades"), F.sum("notional").alias("notional"), F.sum("late_dropped").alias("late_dropped"))
+        prior_text = None if state is None else state.get("meta", {}).get("max_trade_date")
+        prior = None if prior_text is None else F.lit(prior_text).cast("date")
+        classified = classify_lateness(batch, delay_days, prior).persist()
+        try:
+            classified.filter(F.col("late")).select(*columns).write.mode("overwrite").parquet(f"{late_side}/batch={batch_id}")
+            newest = classified.agg(F.max("trade_date")).first()[0]
+            candidates = [d for d in (prior_text, None if newest is None else newest.isoformat()) if d is not None]
+            update = daily_windows(classified)
+            previous = result.read()
+            if previous is not None:
+                update = (
+                    previous.unionByName(update)
+                    .groupBy("trade_date")
+                    .agg(F.sum("num_trades").alias("num_trades"), F.sum("notional").alias("notional"), F.sum("late_dropped").alias("late_dropped"))
+                )
+            result.commit(
+                update.select(
+                    "trade_date", F.col("num_trades").cast("bigint").alias("num_trades"),
+                    F.col("notional").cast("decimal(28,2)").alias("notional"), F.col("late_dropped").cast("bigint").alias("late_dropped"),
+                ),
+                batch_id,
+                {"max_trade_date": max(candidates) if candidates else None},
             )
-        result.commit(
-            update.select(
-                "trade_date", F.col("num_trades").cast("bigint").alias("num_trades"),
-                F.col("notional").cast("decimal(28,2)").alias("notional"), F.col("late_dropped").cast("bigint").alias("late_dropped"),
-            ),
-            batch_id,
-        )
-        classified.unpersist()
+        finally:
+            classified.unpersist()
 
-    _run(delivery_stream(spark, _source(source_dir, "raw_trades"), "raw_trades", files_per_batch), paths, handle)
+    _run(fresh, paths, handle)
     return result.read()
