@@ -8,7 +8,6 @@ scheduler or notebook calls; the logic lives in :mod:`fundmarts.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from . import refresh as R
 from ..operators import analytics as A
@@ -239,24 +238,18 @@ refresh_fund_marts = R.refresh_fund_marts
 daily_full_refresh = R.daily_full_refresh
 
 
-def _yearly_batches(deliveries: DataFrame) -> list[DataFrame]:
-    """Split deliveries into one batch per load year, in load order."""
-    years = sorted(r[0] for r in deliveries.select(F.year("loaded_at")).distinct().collect() if r[0] is not None)
-    return [deliveries.filter(F.year("loaded_at") == y) for y in years]
-
-
 def merge_trade_updates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the trade deliveries, one batch per load year, into a current trades table."""
+    """Upsert the trade deliveries in ``source_dir`` into a current trades table (one row per trade id)."""
     deliveries = read_source(spark, source_dir, "raw_trades")
     target = target or work_dir(spark, "merge_trade_updates")
-    return merge_deliveries(spark, target, _yearly_batches(deliveries), "trade_id").select(*deliveries.columns)
+    return merge_deliveries(spark, target, [deliveries], "trade_id").select(*deliveries.columns)
 
 
 def merge_cashflow_updates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the cashflow deliveries, one batch per load year, into a current cashflows table."""
+    """Upsert the cashflow deliveries in ``source_dir`` into a current cashflows table (one row per cashflow id)."""
     deliveries = read_source(spark, source_dir, "raw_cashflows")
     target = target or work_dir(spark, "merge_cashflow_updates")
-    return merge_deliveries(spark, target, _yearly_batches(deliveries), "cashflow_id").select(*deliveries.columns)
+    return merge_deliveries(spark, target, [deliveries], "cashflow_id").select(*deliveries.columns)
 
 
 def quarantine_invalid_trades(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
