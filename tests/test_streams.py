@@ -44,8 +44,9 @@ def split_deliveries(source: str, table: str, folder: str, parts: int) -> list[s
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_stream_matches_whole_table_after_restart(spark, tmp_path, name):
-    source = data_dir("sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stream_matches_whole_table_after_restart(spark, tmp_path, name, tables):
+    source = data_dir(tables)
     table = JOBS[name]
     incoming = tmp_path / "incoming"
     incoming.mkdir()
