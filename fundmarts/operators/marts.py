@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_double, div0, fiscal_quarter, fiscal_year, pos0, posn
-from .windows import running_totals
 
 
 def fact_portfolio_summary(portfolios: DataFrame, positions: DataFrame) -> DataFrame:
@@ -90,8 +89,11 @@ def fact_trade_activity(
 
     Unlike the trade enrichment there is no de-duplication by portfolio,
     instrument and day. Monthly count and commissions cover the portfolio's
-    whole calendar month, later trades included; they are aggregated per
-    (portfolio, month) and joined back, so a busy portfolio is split by month.
+    whole calendar month, later trades included. Both the running notional and
+    the month totals come from one aggregate per (portfolio, day): windows over
+    that small table give the earlier days' notional and the month totals, and
+    one join on (portfolio, day) brings them to the rows, so a busy portfolio
+    is split by day and the joined trades are read twice, not three times.
     """
     joined = (
         trades.join(instruments.select("instrument_id", "instrument_name", "instrument_type", "sector", "liquidity_class"), "instrument_id")
@@ -106,19 +108,33 @@ def fact_trade_activity(
             fiscal_quarter("trade_date").alias("computed_fiscal_quarter"),
         )
     )
-    running = running_totals(
-        joined,
-        by=["portfolio_id"],
-        day="trade_date",
-        tiebreak=[F.col(c).asc_nulls_last() for c in ("trade_id", "instrument_id", "counterparty_id", "quantity", "notional_amount", "commission", "settlement_date", "trade_type", "price", "currency")],
-        values={"running_notional": F.col("notional_amount")},
-        result_type="decimal(28,2)",
+    # Portfolio and trade date are never NULL here (inner joins), so plain keys serve.
+    tiebreak = [F.col(c).asc_nulls_last() for c in (
+        "trade_id", "instrument_id", "counterparty_id", "quantity", "notional_amount", "commission",
+        "settlement_date", "trade_type", "price", "currency",
+    )]
+    within_day = Window.partitionBy("portfolio_id", "trade_date").orderBy(*tiebreak).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    rows = joined.withColumn("_within", F.sum("notional_amount").over(within_day))
+    days = joined.groupBy("portfolio_id", "trade_date").agg(
+        F.sum("notional_amount").alias("_day_notional"),
+        F.count(F.lit(1)).alias("_day_trades"),
+        F.sum("commission").alias("_day_commissions"),
+    )
+    earlier_days = Window.partitionBy("portfolio_id").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    same_month = Window.partitionBy("portfolio_id", F.trunc("trade_date", "month"))
+    days = days.select(
+        "portfolio_id", "trade_date",
+        F.sum("_day_notional").over(earlier_days).alias("_before"),
+        F.sum("_day_trades").over(same_month).alias("monthly_trade_count"),
+        F.sum("_day_commissions").over(same_month).cast("decimal(28,2)").alias("monthly_commissions"),
     )
-    month = F.trunc("trade_date", "month")
-    monthly = joined.groupBy("portfolio_id", month.alias("_month")).agg(
-        F.count(F.lit(1)).alias("monthly_trade_count"), F.sum("commission").alias("monthly_commissions")
+    before, within = F.col("_before"), F.col("_within")
+    running = F.when(before.isNull() & within.isNull(), F.lit(None)).otherwise(F.coalesce(before, F.lit(0)) + F.coalesce(within, F.lit(0)))
+    return rows.join(days, ["portfolio_id", "trade_date"]).select(
+        *joined.columns, running.cast("decimal(28,2)").alias("running_notional"), "monthly_trade_count", "monthly_commissions"
     )
-    return running.withColumn("_month", month).join(monthly, ["portfolio_id", "_month"]).select(*running.columns, "monthly_trade_count", "monthly_commissions")
 
 
 def _period_sums(amount_type: str, amount: str = "amount") -> list:
