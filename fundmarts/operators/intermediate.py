@@ -1,7 +1,7 @@
 """Intermediate models: enrichment, running totals, fund NAV, attribution and multiples.
 
 Inputs are staged DataFrames (see :mod:`fundmarts.operators.staging`). Joins to
-the small reference tables (instruments, counterparties, portfolios, funds) are
+the small dimension tables (instruments, counterparties, portfolios, funds) are
 plain equi-joins that Spark broadcasts when the side is under the broadcast
 threshold; the calendar, bounded by the number of days it spans, is always
 broadcast.
