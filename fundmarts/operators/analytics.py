@@ -479,17 +479,22 @@ def _npv(rate: float, amounts: np.ndarray, years: np.ndarray) -> float:
 def solve_irr(amounts: np.ndarray, years: np.ndarray, tolerance: float = 1e-6) -> float | None:
     """An annual rate in (-0.99, 100) where the NPV of the dated flows is within tolerance of zero.
 
-    The NPV is scanned on a grid of growth factors spaced evenly in log space;
-    the sign change nearest a zero rate is refined by bisection. Returns None
-    when no sign change exists on the interval.
+    The NPV is scanned on a grid of growth factors spaced evenly in log space,
+    a block of grid points at a time so memory stays bounded for long flow
+    histories; the sign change nearest a zero rate is refined by bisection.
+    Returns None when no sign change exists on the interval.
     """
     scale = float(np.sum(np.abs(amounts)))
     if scale == 0.0:
         return None
     grid = np.expm1(np.linspace(np.log1p(IRR_LOW + 1e-9), np.log1p(IRR_HIGH - 1e-9), 1201))
-    growth = 1.0 + grid
+    log_growth = np.log1p(grid)
+    values = np.empty_like(grid)
+    step = max(1, 2_000_000 // max(1, len(years)))
     with np.errstate(over="ignore", invalid="ignore"):
-        values = (amounts[None, :] * np.exp(-np.log(growth)[:, None] * years[None, :])).sum(axis=1)
+        for start in range(0, len(grid), step):
+            chunk = log_growth[start:start + step]
+            values[start:start + step] = (amounts[None, :] * np.exp(-chunk[:, None] * years[None, :])).sum(axis=1)
     finite = np.isfinite(values)
     exact = np.where(finite & (np.abs(values) <= tolerance * scale))[0]
     signs = np.sign(values)
