@@ -44,3 +44,10 @@ def test_results_do_not_depend_on_partition_count(spark):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_nav_bridge_closes(spark):
+    rows = Q.fund_nav_bridge(spark, data_dir("odd")).filter(F.col("opening_nav").isNotNull()).collect()
+    assert rows
+    for r in rows:
+        assert r.opening_nav + r.calls - r.distributions + r.fees + r.value_change == r.closing_nav
