@@ -51,3 +51,13 @@ def test_nav_bridge_closes(spark):
     assert rows
     for r in rows:
         assert r.opening_nav + r.calls - r.distributions + r.fees + r.value_change == r.closing_nav
+
+
+def test_exposure_shares_sum_to_one_per_dimension(spark):
+    df = Q.exposure_breakdown(spark, data_dir("odd"))
+    totals = df.groupBy("portfolio_id", "position_date", "dimension").agg(
+        F.sum("share").alias("s"), F.sum("market_value").alias("mv")
+    ).filter(F.col("mv") != 0)
+    rows = totals.collect()
+    assert rows
+    assert all(math.isclose(r.s, 1.0, rel_tol=1e-9) for r in rows)
