@@ -52,12 +52,12 @@ BASE = Policy("base-1", ("few_words", "repeated_phrases"))
 STRICT = Policy("web-1", tuple(BITS))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the measurements of each text; a NULL text has no words."""
+def measure(docs: DataFrame, key: str) -> DataFrame:
+    """``key`` and the measurements of each text; a NULL text has no words."""
     text = F.coalesce(F.col("text"), F.lit(""))
     left_after = lambda pattern: F.char_length(F.regexp_replace("body", pattern, "")).cast("long")
-    split = docs.select("doc_id", text.alias("body")).select(
-        "doc_id", "body",
+    split = docs.select(key, text.alias("body")).select(
+        key, "body",
         F.array_remove(F.split("body", GAPS), "").alias("words"),
         F.filter(F.split("body", "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
     )
@@ -67,7 +67,7 @@ def measure(docs: DataFrame) -> DataFrame:
         1, F.greatest(F.size("words") - 2, F.lit(0)),
     )
     measured = split.select(
-        "doc_id",
+        key,
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         left_after(r"[^#*$%&|<>]+").alias("n_symbols"),
@@ -90,17 +90,17 @@ def measure(docs: DataFrame) -> DataFrame:
     return measured.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("places")
 
 
-def rule_ledger(docs: DataFrame) -> DataFrame:
-    """The measurements of each row of ``docs`` (doc_id, text) and ``failed``, its rules' failure bits.
+def rule_ledger(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The measurements of each row of ``docs`` (key, text) and ``failed``, its rules' failure bits.
 
     NULL and empty texts have no words and fail the word count. Rows with a
-    repeated or NULL ``doc_id`` keep a row each. Other columns are not read.
+    repeated or NULL key keep a row each. Other columns are not read.
     """
     bits = [F.when(fails(), F.lit(BITS[name]).cast("long")).otherwise(F.lit(0).cast("long")) for name, fails in RULES]
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measure(docs).withColumn("failed", failed)
+    return measure(docs, key).withColumn("failed", failed)
 
 
 def keeps(policy: Policy, failed: str = "failed") -> Column:

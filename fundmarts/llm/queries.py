@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_id, packing, quality_rules, simhash, token_counts, toxicity, url_filter
+from . import language_id, packing, quality_rules, simhash, substring_dedup, token_counts, toxicity, url_filter
 from .texts import read_table
 
 
@@ -81,3 +81,9 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places of all tokenized documents in training sequences of 1,024 tokens."""
     return packing.pack_documents(read_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that earlier documents have."""
+    cut = substring_dedup.remove_repeats(read_table(spark, source_dir, "documents"), window=50)
+    return cut.select("doc.doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import _parse_datatype_string
 
 from fundmarts.session import work_dir
 
@@ -56,6 +57,23 @@ def map_rows(df: DataFrame, schema: str, rows_of: Callable[[Rows], Rows]) -> Dat
     return map_tasks(df, schema, lambda: rows_of)
 
 
+def python_column(schema: str, values_of: Callable[..., Iterable]) -> Callable[..., Column]:
+    """A column function that maps lists of at most SLICE_ROWS argument values to as many results of type ``schema``."""
+    kind = _parse_datatype_string(schema)
+    arrow = to_arrow_type(kind)
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)  # a lone argument comes without a tuple
+            results = [
+                pa.array(values_of(*(c.slice(first, SLICE_ROWS).to_pylist() for c in columns)), arrow)
+                for first in range(0, len(columns[0]), SLICE_ROWS)
+            ]
+            yield pa.concat_arrays(results) if results else pa.array([], arrow)
+
+    return F.arrow_udf(run, kind)
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder that all executors share and read it back.
 

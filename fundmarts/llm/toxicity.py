@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .texts import is_held_out, labelled_sample, map_rows
+from .texts import is_held_out, labelled_sample, python_column
 
 SENTENCES = re.compile(r"[^.!?\n]+").finditer
 WORDS = re.compile(r"\w+").findall
@@ -141,25 +142,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> S
     return train([t for _, t, _ in sample], [y for _, _, y in sample])
 
 
-def score_toxicity(docs: DataFrame, model: SentenceModel, threshold: float = 0.7) -> DataFrame:
-    """``doc_id, held_out, score, predicted, sentences`` for each row of ``docs`` (doc_id, text).
+def toxicity_of(model: SentenceModel) -> Callable[[str], Column]:
+    """A column function: a text's ``score`` and its ``sentences`` scored 0.5 or more, with start and length in characters.
 
-    ``sentences`` lists start, length (in characters) and score of the
-    sentences scored 0.5 or more. NULL and empty texts score 0. Rows with a
-    repeated or NULL ``doc_id`` keep a row each. Other columns are not read.
+    NULL and empty texts score 0.
     """
 
-    def rows_of(columns: dict[str, list]) -> dict[str, list]:
-        scored = [model.score(t) for t in columns["text"]]
-        spans = [[{"start": a, "length": n, "score": p} for a, n, p in found if p >= 0.5] for _, found in scored]
-        return {"doc_id": columns["doc_id"], "score": [s for s, _ in scored], "sentences": spans}
+    def values_of(texts: list[str | None]) -> list[dict]:
+        return [
+            {"score": score, "sentences": [{"start": a, "length": n, "score": p} for a, n, p in found if p >= 0.5]}
+            for score, found in map(model.score, texts)
+        ]
+
+    return python_column("score double, sentences array<struct<start: int, length: int, score: double>>", values_of)
+
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, score double, sentences array<struct<start: int, length: int, score: double>>"
-    return map_rows(docs.select("doc_id", "text"), schema, rows_of).select(
+def score_toxicity(docs: DataFrame, model: SentenceModel, threshold: float = 0.7) -> DataFrame:
+    """``doc_id, held_out, score, predicted, sentences`` for each row of ``docs`` (doc_id, text).
+
+    Rows with a repeated or NULL ``doc_id`` keep a row each. Other columns are not read.
+    """
+    scored = docs.select("doc_id", toxicity_of(model)("text").alias("toxicity"))
+    return scored.select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
-        "score",
-        (F.col("score") >= threshold).cast("int").alias("predicted"),
-        "sentences",
+        "toxicity.score",
+        (F.col("toxicity.score") >= threshold).cast("int").alias("predicted"),
+        "toxicity.sentences",
     )
