@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_id, packing, quality_rules, simhash, substring_dedup, token_counts, toxicity, url_filter
+from . import embedding_dedup, language_id, packing, quality_rules, simhash, substring_dedup, token_counts, toxicity, url_filter
 from .texts import read_table
 
 
@@ -87,3 +87,8 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """What is left of every document without passages of 50 words that earlier documents have."""
     cut = substring_dedup.remove_repeats(read_table(spark, source_dir, "documents"), window=50)
     return cut.select("doc.doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.95 or more, and the group they make."""
+    return embedding_dedup.link_embeddings(read_table(spark, source_dir, "embeddings"), cosine=0.95)
