@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embedding_dedup, language_id, packing, quality_rules, simhash, substring_dedup, token_counts, toxicity, url_filter
+from . import embedding_dedup, language_id, packing, quality_rules, sentencepiece_scan, simhash, substring_dedup, token_counts, toxicity, url_filter
 from .texts import read_table
 
 
@@ -92,3 +92,8 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every embedding's links at a cosine of 0.95 or more, and the group they make."""
     return embedding_dedup.link_embeddings(read_table(spark, source_dir, "embeddings"), cosine=0.95)
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pieces of every document, chunk by chunk, and whether they give its text back."""
+    return sentencepiece_scan.encode_texts(read_table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -15,7 +14,8 @@ from fundmarts.session import work_dir
 
 #: A word is a run of characters other than space, tab, line breaks, vertical tab and form feed.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-words_of = re.compile(WORD_PATTERN).findall
+#: Latin letters, for use inside a character class.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 
 #: Texts handed to Python at once. A batch of table rows may hold very long texts.
 SLICE_ROWS = 256

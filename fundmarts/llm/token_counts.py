@@ -18,10 +18,9 @@ from heapq import heapify, heappop, heappush
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import map_rows
+from .texts import LETTERS, map_rows
 
 SPACE = "▁"  # stands for a space inside pieces
-LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 REMEMBERED_WORDS = 1_000_000  # per Python worker, about 130 MB
 
 
