@@ -100,7 +100,10 @@ def rule_ledger(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measure(docs, key).withColumn("failed", failed)
+    measured = measure(docs, key)
+    # A row generator keeps filters on the ledger from repeating the measurements below it.
+    once = F.explode(F.array(F.struct(*[c for c in measured.columns if c != key]))).alias("measured")
+    return measured.select(key, once).select(key, "measured.*").withColumn("failed", failed)
 
 
 def keeps(policy: Policy, failed: str = "failed") -> Column:

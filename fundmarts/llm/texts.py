@@ -71,7 +71,8 @@ def python_column(schema: str, values_of: Callable[..., Iterable]) -> Callable[.
             ]
             yield pa.concat_arrays(results) if results else pa.array([], arrow)
 
-    return F.arrow_udf(run, kind)
+    # Spark would repeat a deterministic function in filters on its result.
+    return F.arrow_udf(run, kind).asNondeterministic()
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
