@@ -123,11 +123,15 @@ def best_fit(counts: np.ndarray) -> list[Pattern]:
 
 
 def packing_plan(counts: np.ndarray) -> list[Pattern]:
-    """Patterns that hold exactly ``counts`` pieces of each length (place 0 is unused)."""
+    """Patterns that hold exactly ``counts`` pieces of each length (place 0 is unused).
+
+    Fitted patterns suit most histograms. Where long pieces outnumber the short
+    ones that fit beside them, best fit alone can need fewer sequences; then it is used.
+    """
     plan, left = fitted_patterns(counts), counts.copy()
     for shape, times in plan:
         np.subtract.at(left, list(shape), times)
-    return plan + best_fit(left)
+    return min(plan + best_fit(left), best_fit(counts), key=lambda p: sum(times for _, times in p))
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, length: int = 1024, closing_id: int = 2, keep_ids: bool = False) -> DataFrame:

@@ -74,8 +74,8 @@ class PairMerger(dict):
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        # A text starts like a word after a space.
-        return sum(map(self.__getitem__, self.units(" " + text)))
+        # A text starts like a word after a space. A literal mark is the same symbol as a space.
+        return sum(map(self.__getitem__, self.units(" " + text.replace(SPACE, " "))))
 
 
 @lru_cache(maxsize=2)
