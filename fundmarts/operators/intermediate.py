@@ -80,6 +80,7 @@ def int_daily_positions(positions: DataFrame, instruments: DataFrame, portfolios
             "position_date",
         )
     )
+    joined = joined.repartition("portfolio_id", "instrument_id")  # spreads a hot portfolio over its instruments
     by_holding = Window.partitionBy("portfolio_id", "instrument_id").orderBy(
         *[F.col(c).asc_nulls_last() for c in ("position_date", "position_id", "market_value", "quantity", "cost_basis", "currency")]
     )

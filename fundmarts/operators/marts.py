@@ -57,13 +57,16 @@ def fact_portfolio_pnl(
     )
     trade_leg = (
         trades.join(instruments.select("instrument_id"), "instrument_id")
-        .join(portfolios.select("portfolio_id"), "portfolio_id")
         .join(F.broadcast(dates.select(F.col("date_day").alias("trade_date"))), "trade_date")
         .groupBy("portfolio_id", F.col("trade_date").alias("pnl_date"))
+        .agg(F.sum("notional_amount").alias("_notional"), F.sum("commission").alias("_commissions"), F.count(F.lit(1)).alias("_trades"))
+        # Joined after summing, so a portfolio with very many trades brings one row per day.
+        .join(portfolios.select("portfolio_id"), "portfolio_id")
+        .groupBy("portfolio_id", "pnl_date")
         .agg(
-            F.sum("notional_amount").alias("total_traded_notional"),
-            F.sum("commission").alias("total_commissions"),
-            F.count(F.lit(1)).alias("num_trades"),
+            F.sum("_notional").cast("decimal(28,2)").alias("total_traded_notional"),
+            F.sum("_commissions").cast("decimal(28,2)").alias("total_commissions"),
+            F.sum("_trades").alias("num_trades"),
         )
     )
     joined = positions.join(trade_leg, ["portfolio_id", "pnl_date"], "left")
@@ -108,6 +111,7 @@ def fact_trade_activity(
             fiscal_quarter("trade_date").alias("computed_fiscal_quarter"),
         )
     )
+    joined = joined.repartition("portfolio_id", "trade_date")  # spreads a hot portfolio over its days
     # Portfolio and trade date are never NULL here (inner joins), so plain keys serve.
     tiebreak = [F.col(c).asc_nulls_last() for c in (
         "trade_id", "instrument_id", "counterparty_id", "quantity", "notional_amount", "commission",

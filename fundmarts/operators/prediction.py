@@ -49,19 +49,16 @@ def nav_forecast(
         F.avg(r).alias("_mean"), F.stddev_samp(r).alias("_sd"), F.count(r).alias("_n")
     )
     fit = portfolio_benchmark_beta(benchmark_excess_return(valuations_enriched, benchmarks, benchmark_id))
-    series = F.broadcast(
-        benchmark_returns.filter((F.col("benchmark_id") == benchmark_id) & F.col("rolling_3m_return").isNotNull()).select(
-            F.trunc("benchmark_date", "month").alias("_month"), "benchmark_date", "rolling_3m_return"
-        )
+    # One row: the benchmark's whole history, of which each portfolio takes the latest date that had come.
+    history = F.broadcast(
+        benchmark_returns.filter((F.col("benchmark_id") == benchmark_id) & F.col("rolling_3m_return").isNotNull())
+        .groupBy("benchmark_id").agg(F.collect_list(F.struct("benchmark_date", "rolling_3m_return")).alias("_history"))
     )
-    months_back = F.sequence(F.add_months(F.trunc("valuation_date", "month"), -11), F.trunc("valuation_date", "month"), F.expr("interval 1 month"))
+    known = F.filter("_history", lambda b: b["benchmark_date"] <= F.col("valuation_date"))
     recent = (
-        last.select("portfolio_id", "valuation_date", F.explode(months_back).alias("_month"))
-        .join(series, "_month")
-        .filter(F.col("benchmark_date") <= F.col("valuation_date"))
-        .groupBy("portfolio_id")
-        .agg(F.max(F.struct("benchmark_date", "rolling_3m_return")).alias("_b"))
-        .select("portfolio_id", F.col("_b.rolling_3m_return").alias("_bench"))
+        last.select("portfolio_id", "valuation_date", F.lit(benchmark_id).alias("benchmark_id"))
+        .join(history, "benchmark_id")
+        .select("portfolio_id", F.array_max(known)["rolling_3m_return"].alias("_bench"))
     )
     joined = last.join(mean, "portfolio_id", "left").join(fit, "portfolio_id", "left").join(recent, "portfolio_id", "left")
     with_fit = (

@@ -22,8 +22,9 @@ _FAR_DATE = "9999-12-31"
 
 
 def _keep_first(df: DataFrame, keys: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
+    # Rows may arrive partitioned by a part of the keys, which Spark would accept for this window.
     w = Window.partitionBy(*keys).orderBy(*ordering)
-    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
+    return df.repartition(*keys).withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -66,6 +67,7 @@ def running_totals(
     tmp = df.select("*", *by_keys, F.coalesce(F.col(day), F.lit(_FAR_DATE).cast("date")).alias("_d"))
     for name, value in values.items():
         tmp = tmp.withColumn(f"_v_{name}", value)
+    tmp = tmp.repartition(*key_names, "_d")  # spreads a hot key over its days, however the rows arrive
 
     within = Window.partitionBy(*key_names, "_d").orderBy(*tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name in values:

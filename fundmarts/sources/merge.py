@@ -88,15 +88,17 @@ def merge_deliveries(
     target: str,
     batches: Sequence[DataFrame],
     key: str,
-    first_batch: int = 0,
+    first_batch: int | None = None,
 ) -> DataFrame:
     """Apply delivery batches in order to the keyed table at ``target``; returns its current rows.
 
-    Each key ends up holding its delivery with the greatest ``loaded_at``.
+    Each key ends up holding its delivery with the greatest ``loaded_at``, so
+    applying a delivery again changes nothing. Batches are numbered from
+    ``first_batch`` only if it is given; numbers applied before are then skipped.
     """
     table = VersionedTable(spark, target)
     for i, batch in enumerate(batches):
-        upsert_latest(table, batch, [key], ["loaded_at"], batch=first_batch + i)
+        upsert_latest(table, batch, [key], ["loaded_at"], batch=None if first_batch is None else first_batch + i)
     return table.read()
 
 

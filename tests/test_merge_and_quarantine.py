@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from fundmarts.plans import queries
 from fundmarts.sources.io import read_raw_tables
 from fundmarts.sources.merge import VersionedTable, merge_deliveries, quarantine_invalid_trades, upsert_latest
 
@@ -44,3 +46,16 @@ def test_quarantine_and_valid_rows_cover_every_raw_row_once(spark):
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert reasons <= {"missing_portfolio_id", "missing_instrument_id", "unknown_portfolio", "unknown_instrument"}
     assert quarantine.filter(F.col("portfolio_id").isNull() & (F.col("reason") != "missing_portfolio_id")).count() == 0
+
+
+@pytest.mark.parametrize("query, table, key", [("merge_trade_updates", "raw_trades", "trade_id"), ("merge_cashflow_updates", "raw_cashflows", "cashflow_id")])
+def test_later_deliveries_on_one_target_are_applied(spark, tmp_path, query, table, key):
+    rows = read_raw_tables(spark, data_dir("odd"), (table,))[table].where(f"{key} IS NOT NULL")
+    cut = rows.agg(F.expr("percentile_approx(loaded_at, 0.5)")).collect()[0][0]
+    rows.filter(F.col("loaded_at") <= cut).write.parquet(str(tmp_path / "first" / f"{table}.parquet"))
+    rows.filter(F.col("loaded_at") > cut).write.parquet(str(tmp_path / "second" / f"{table}.parquet"))
+    merge, target = getattr(queries, query), str(tmp_path / "target")
+    merge(spark, str(tmp_path / "first"), target)
+    merged = _rows(merge(spark, str(tmp_path / "second"), target))
+    assert merged == _rows(merge_deliveries(spark, str(tmp_path / "at-once"), [rows], key))
+    assert _rows(merge(spark, str(tmp_path / "first"), target)) == merged

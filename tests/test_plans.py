@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -46,3 +47,20 @@ def test_plan_has_no_blind_pairing_or_stray_python(spark, name):
 def test_settled_filter_is_pushed_to_the_scan(spark):
     text = plan_text(Q.stg_trades(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,settled)]" in text
+
+
+@pytest.mark.parametrize("name, keys", [
+    ("int_trade_enriched", "portfolio_id#, instrument_id#, trade_date#"),
+    ("int_daily_positions", "portfolio_id#, instrument_id#"),
+    ("fact_trade_activity", "portfolio_id#, trade_date#"),
+])
+def test_a_hot_portfolio_is_spread_after_its_join(spark, name, keys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        text = plan_text(getattr(Q, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set(threshold, before)
+    exchanges = [re.sub(r"#\d+", "#", line) for line in text.splitlines() if "REPARTITION_BY_COL" in line]
+    assert any(f"hashpartitioning({keys}" in line for line in exchanges), exchanges

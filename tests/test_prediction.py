@@ -105,3 +105,11 @@ def test_a_counterparty_that_keeps_failing_scores_higher(spark):
     scores = {r.counterparty_id: r for r in trade_failure_risk(trades, cps, ins).collect()}
     assert scores["CP000001"].failure_probability > 0.5 > scores["CP000002"].failure_probability
     assert scores["CP000001"].risk_band == "high"
+
+
+def test_an_old_benchmark_value_still_counts(spark):
+    m = models_from(spark, data_dir("sf0.01"))
+    valued, returns = m["int_valuation_enriched"], m["int_benchmark_returns"]
+    old = returns.where("benchmark_date < DATE'2022-01-01'")
+    forecast = lambda r: nav_forecast(valued, m["stg_benchmarks"], r, min_r_squared=0.0, min_fit_points=3).where("method = 'benchmark_beta'").count()
+    assert forecast(old) == forecast(returns) > 0

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmarts.operators.quality import source_freshness
+from fundmarts.plans.refresh import load_raw_tables
 from fundmarts.sources.io import load_csv, read_model, read_source, write_models
 from fundmarts.sources.schemas import RAW_TABLES, raw_schema
 
@@ -67,3 +68,13 @@ def test_freshness_grades_pass_warn_and_error(spark):
         assert row.age_hours == pytest.approx(hours)
     empty = {t: df.limit(0) for t, df in raw.items()}
     assert {r.status for r in source_freshness(empty, "2025-01-01 00:00:00").collect()} == {"error"}
+
+
+def test_a_missing_column_stops_loading_before_anything_is_published(spark, tmp_path):
+    for table in RAW_TABLES:
+        rows = read_source(spark, data_dir("sf0.001"), table)
+        rows = rows.drop("credit_rating") if table == "raw_counterparties" else rows
+        rows.write.parquet(str(tmp_path / "in" / f"{table}.parquet"))
+    with pytest.raises(ValueError, match="credit_rating"):
+        load_raw_tables(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
