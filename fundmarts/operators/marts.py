@@ -333,15 +333,13 @@ def report_ic_dashboard(fund_performance: DataFrame, summary: DataFrame, funds:
     )
 
 
-def report_lp_quarterly(
-    cashflows: DataFrame, valuations: DataFrame, funds: DataFrame, portfolios: DataFrame, irr: DataFrame
-) -> DataFrame:
-    """Quarterly investor report per fund and active portfolio.
+def lp_quarters(cashflows: DataFrame, valuations: DataFrame, funds: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Quarterly cashflow sums and quarter-end valuation per fund and active portfolio.
 
     Cashflows are summed per calendar quarter (stored amounts, no split by
     investor); quarters without cashflows have no row. The quarter-end values
     are those of the portfolio's latest valuation inside the quarter, ties to
-    the greatest valuation id. Lifetime multiples come from the IRR model.
+    the greatest valuation id.
     """
     quarter = F.trunc("cashflow_date", "quarter")
     calls, dists, fees, net = _period_sums("cashflow_type")
@@ -362,7 +360,7 @@ def report_lp_quarterly(
             "unrealized_pnl", "realized_pnl", "valuation_method",
         )
     )
-    joined = (
+    return (
         quarters.join(
             funds.select(
                 "fund_id", "fund_name", "fund_type", "vintage_year", "committed_capital", "management_fee_rate",
@@ -372,7 +370,15 @@ def report_lp_quarterly(
         )
         .join(portfolios.select("portfolio_id", "portfolio_name", "strategy"), "portfolio_id")
         .join(quarter_end, ["portfolio_id", "quarter_start"], "left")
-        .join(irr.select("fund_id", "portfolio_id", "approx_irr", "tvpi", "dpi", "rvpi"), ["fund_id", "portfolio_id"], "left")
+    )
+
+
+def report_lp_quarterly(
+    cashflows: DataFrame, valuations: DataFrame, funds: DataFrame, portfolios: DataFrame, irr: DataFrame
+) -> DataFrame:
+    """Quarterly investor report: the figures of :func:`lp_quarters` with lifetime multiples from the IRR model."""
+    joined = lp_quarters(cashflows, valuations, funds, portfolios).join(
+        irr.select("fund_id", "portfolio_id", "approx_irr", "tvpi", "dpi", "rvpi"), ["fund_id", "portfolio_id"], "left"
     )
     return joined.select(
         "fund_id", "fund_name", "fund_type", "vintage_year", "committed_capital", "management_fee_rate", "carry_rate",

@@ -8,9 +8,13 @@ scheduler or notebook calls; the logic lives in :mod:`fundmarts.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import refresh as R
 from ..operators import analytics as A
+from ..operators import currency as C
+from ..operators import investors as INV
+from ..operators import marts as M
 from ..operators import prediction as P
 from ..operators import quality as QC
 from ..session import work_dir
@@ -19,7 +23,8 @@ from ..sources.io import read_raw_tables, read_source, write_table
 from ..sources.merge import merge_deliveries
 from ..sources.merge import quarantine_invalid_trades as quarantine_invalid_trades_split
 from ..sources.schemas import TIMESTAMPED_TABLES
-from .models import models_from
+from .incremental import incremental_pnl_refresh
+from .models import ModelSet, models_from
 
 
 def _model(name: str):
@@ -296,3 +301,60 @@ def portfolio_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly settled gross notional per portfolio against month-end market value."""
     m = models_from(spark, source_dir)
     return A.portfolio_turnover(m["stg_trades"], m["fact_portfolio_summary"])
+
+
+# ---------------------------------------------------------------- reporting currency
+
+
+def pnl_in_reporting_currency(spark: SparkSession, source_dir: str, reporting_currency: str = "USD") -> DataFrame:
+    """Portfolio market value and PnL per snapshot date in one currency."""
+    m = models_from(spark, source_dir)
+    rates = read_source(spark, source_dir, "raw_fx_rates")
+    return C.pnl_in_reporting_currency(m["int_daily_positions"], m.raw["raw_positions"], rates, reporting_currency)
+
+
+def fund_nav_in_reporting_currency(spark: SparkSession, source_dir: str, reporting_currency: str = "USD") -> DataFrame:
+    """Quarter-end NAV of every fund in one currency, with its share of all funds."""
+    rates = read_source(spark, source_dir, "raw_fx_rates")
+    funds = models_from(spark, source_dir)["stg_fund_structures"]
+    return C.fund_nav_in_reporting_currency(asof_fund_nav(spark, source_dir), funds, rates, reporting_currency)
+
+
+# ---------------------------------------------------------------- investors
+
+
+def _current_cashflows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return INV.current_cashflows(read_source(spark, source_dir, "raw_cashflows"))
+
+
+def portfolio_time_weighted_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return per portfolio and valuation period without calls and distributions, linked over time."""
+    valuations = models_from(spark, source_dir)["int_valuation_enriched"]
+    return INV.portfolio_time_weighted_return(valuations, _current_cashflows(spark, source_dir))
+
+
+def portfolio_liquidity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each portfolio's market value by liquidity class over time."""
+    return INV.portfolio_liquidity_profile(models_from(spark, source_dir)["int_daily_positions"])
+
+
+def fund_fee_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Management fee accrued per fund and quarter against the fees charged."""
+    return INV.fund_fee_accrual(models_from(spark, source_dir)["stg_fund_structures"], _current_cashflows(spark, source_dir))
+
+
+def fund_cashflow_forecast(spark: SparkSession, source_dir: str, as_of: str = "2024-12-31") -> DataFrame:
+    """Expected capital calls and distributions per fund for the next four quarters."""
+    return INV.fund_cashflow_forecast(_current_cashflows(spark, source_dir), as_of)
+
+
+def lp_report_restatements(spark: SparkSession, source_dir: str, sent_at: str = "2024-08-15T00:00:00+00:00") -> DataFrame:
+    """Figures of the quarterly investor report that have changed since it was sent at ``sent_at``."""
+    raw = read_raw_tables(spark, source_dir)
+    known = F.col("loaded_at") <= F.lit(sent_at).cast("timestamp")
+    as_sent = raw | {t: raw[t].filter(known) for t in ("raw_cashflows", "raw_valuations")}
+    sent, current = (
+        M.lp_quarters(m["stg_cashflows"], m["stg_valuations"], m["stg_fund_structures"], m["stg_portfolios"])
+        for m in (ModelSet(as_sent), ModelSet(raw))
+    )
+    return INV.lp_report_restatements(sent, current, F.lit(sent_at[:10]).cast("date"))

@@ -65,6 +65,11 @@ RAW_DDL: dict[str, str] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_DDL)
 
+# Market data read beside the raw tables; one unit of base_currency is worth ``rate`` units of quote_currency.
+MARKET_DDL: dict[str, str] = {
+    "raw_fx_rates": "rate_date date, base_currency string, quote_currency string, rate decimal(18,8)",
+}
+
 # Tables whose rows carry the time they reached the warehouse.
 TIMESTAMPED_TABLES: tuple[str, ...] = ("raw_trades", "raw_positions", "raw_cashflows", "raw_valuations")
 
@@ -87,5 +92,5 @@ RAW_KEYS_NOT_UNIQUE: frozenset[str] = frozenset({"raw_benchmarks"})
 
 
 def raw_schema(table: str) -> StructType:
-    """The declared StructType of one raw table."""
-    return StructType.fromDDL(RAW_DDL[table])
+    """The declared StructType of one raw or market data table."""
+    return StructType.fromDDL((RAW_DDL | MARKET_DDL)[table])

@@ -13,13 +13,13 @@ from decimal import Decimal
 
 import duckdb
 
-from fundmarts.sources.schemas import RAW_TABLES
+from fundmarts.sources.schemas import MARKET_DDL, RAW_TABLES
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, *MARKET_DDL):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
