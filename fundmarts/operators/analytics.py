@@ -476,13 +476,44 @@ def _npv(rate: float, amounts: np.ndarray, years: np.ndarray) -> float:
     return float(np.sum(amounts * np.power(1.0 + rate, -years)))
 
 
+def _bisected(lo: float, hi: float, amounts: np.ndarray, years: np.ndarray) -> float:
+    """The root between two rates whose NPVs have opposite signs."""
+    f_lo = _npv(lo, amounts, years)
+    for _ in range(200):
+        mid = 0.5 * (lo + hi)
+        f_mid = _npv(mid, amounts, years)
+        if f_mid == 0.0 or hi - lo <= 1e-15 * max(1.0, abs(mid)):
+            return mid
+        if (f_mid < 0) == (f_lo < 0):
+            lo, f_lo = mid, f_mid
+        else:
+            hi = mid
+    return 0.5 * (lo + hi)
+
+
+def _turning_point_root(lo: float, hi: float, amounts: np.ndarray, years: np.ndarray, close: float) -> float | None:
+    """A root where the NPV, of one sign at both rates, dips to zero between them; None if it stays away."""
+    outer, sign = lo, np.sign(_npv(lo, amounts, years))
+    for _ in range(16):
+        rates = np.linspace(lo, hi, 17)
+        distance = sign * np.array([_npv(r, amounts, years) for r in rates])
+        k = int(np.argmin(distance))
+        if abs(distance[k]) <= close:
+            return float(rates[k])
+        if distance[k] < 0:
+            return _bisected(outer, float(rates[k]), amounts, years)
+        lo, hi = float(rates[max(k - 1, 0)]), float(rates[min(k + 1, 16)])
+    return None
+
+
 def solve_irr(amounts: np.ndarray, years: np.ndarray, tolerance: float = 1e-6) -> float | None:
     """An annual rate in (-0.99, 100) where the NPV of the dated flows is within tolerance of zero.
 
     The NPV is scanned on a grid of growth factors spaced evenly in log space,
     a block of grid points at a time so memory stays bounded for long flow
     histories; the sign change nearest a zero rate is refined by bisection.
-    Returns None when no sign change exists on the interval.
+    Without a sign change, two roots may still lie between neighbouring points,
+    so the turning points nearest to zero are searched. None if there is no root.
     """
     scale = float(np.sum(np.abs(amounts)))
     if scale == 0.0:
@@ -500,23 +531,16 @@ def solve_irr(amounts: np.ndarray, years: np.ndarray, tolerance: float = 1e-6) -
     signs = np.sign(values)
     change = np.where(finite[:-1] & finite[1:] & (signs[:-1] * signs[1:] < 0))[0]
     candidates = [(abs(grid[i]), "exact", i) for i in exact] + [(min(abs(grid[i]), abs(grid[i + 1])), "bracket", i) for i in change]
-    if not candidates:
-        return None
-    _, kind, i = min(candidates)
-    if kind == "exact":
-        return float(grid[i])
-    lo, hi = float(grid[i]), float(grid[i + 1])
-    f_lo = _npv(lo, amounts, years)
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        f_mid = _npv(mid, amounts, years)
-        if f_mid == 0.0 or hi - lo <= 1e-15 * max(1.0, abs(mid)):
-            return mid
-        if (f_mid < 0) == (f_lo < 0):
-            lo, f_lo = mid, f_mid
-        else:
-            hi = mid
-    return 0.5 * (lo + hi)
+    if candidates:
+        _, kind, i = min(candidates)
+        return float(grid[i]) if kind == "exact" else _bisected(float(grid[i]), float(grid[i + 1]), amounts, years)
+    size = np.where(finite, np.abs(values), np.inf)
+    dips = np.where(finite[:-2] & finite[2:] & (size[1:-1] <= size[:-2]) & (size[1:-1] <= size[2:]))[0] + 1
+    for i in sorted(dips, key=lambda i: abs(grid[i])):
+        root = _turning_point_root(float(grid[i - 1]), float(grid[i + 1]), amounts, years, tolerance * scale)
+        if root is not None:
+            return root
+    return None
 
 
 def _irr_groups(netted: DataFrame, keys: list[str]) -> DataFrame:

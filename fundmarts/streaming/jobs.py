@@ -277,27 +277,34 @@ def stream_current_holdings(spark: SparkSession, source_dir: str, root: str | No
 def max_before(df: DataFrame, ts: str, value: str, prior: Column | None = None) -> DataFrame:
     """Append ``_max_before``: the greatest ``value`` over rows whose ``ts`` is strictly smaller.
 
-    Computed per hour of ``ts``: the greatest value of all earlier hours (a
-    running max over one row per hour) combined with a running max inside the
-    hour over strictly earlier timestamps. ``prior`` is a value known from
-    before ``df`` (earlier batches), or NULL.
+    Rows are first reduced to one greatest value per distinct time. Running
+    maxima over those times inside each second, over the seconds of each hour
+    and over the hours then combine, so neither a bulk load with one time nor a
+    busy hour ends up in one task. ``prior`` is a value known from before
+    ``df`` (earlier batches), or NULL.
     """
-    hour = F.date_trunc("hour", F.col(ts))
-    tagged = df.withColumn("_hour", hour).withColumn("_us", F.unix_micros(F.col(ts)))
-    hours = tagged.groupBy("_hour").agg(F.max(value).alias("_hour_max"))
-    earlier_hours = hours.select(
-        "_hour", F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_hour")
+    times = df.groupBy(ts).agg(F.max(value).alias("_value"))
+    times = times.withColumn("_hour", F.date_trunc("hour", ts)).withColumn("_second", F.date_trunc("second", ts))
+
+    def earlier(order: str, *within: str) -> Column:
+        frame = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("_value").over(frame)
+
+    hours = times.groupBy("_hour").agg(F.max("_value").alias("_value")).select("_hour", earlier("_hour").alias("_hours"))
+    seconds = times.groupBy("_hour", "_second").agg(F.max("_value").alias("_value"))
+    seconds = seconds.select("_hour", "_second", earlier("_second", "_hour").alias("_seconds"))
+    known = (
+        times.repartition("_second")
+        .withColumn("_times", earlier(ts, "_second"))
+        .join(seconds, ["_hour", "_second"])
+        .join(hours, "_hour")
+        .select(F.col(ts), F.greatest("_hours", "_seconds", "_times").alias("_max_before"))
     )
-    inside = Window.partitionBy("_hour").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    with_inside = tagged.withColumn("_inside", F.max(value).over(inside))
-    out = with_inside.join(earlier_hours, "_hour")
-    best = F.greatest(F.col("_before_hour"), F.col("_inside"))
-    if prior is not None:
-        best = F.greatest(best, prior)
-    return out.withColumn("_max_before", best).drop("_hour", "_us", "_inside", "_before_hour")
+    out = df.join(known, ts, "left")
+    return out if prior is None else out.withColumn("_max_before", F.greatest("_max_before", prior))
 
 
-def classify_lateness(deliveries: DataFrame, delay_days: int = 7, prior_max=None) -> DataFrame:
+def classify_lateness(deliveries: DataFrame, delay_days: int = 7, prior_max: Column | None = None) -> DataFrame:
     """Append ``late``: trade_date more than ``delay_days`` before the greatest earlier-loaded trade_date."""
     marked = max_before(deliveries, "loaded_at", "trade_date", prior_max)
     late = F.coalesce(F.datediff(F.col("_max_before"), F.col("trade_date")) > delay_days, F.lit(False))
@@ -314,6 +321,20 @@ def daily_windows(classified: DataFrame) -> DataFrame:
     )
 
 
+def _seen_after(classified: DataFrame, seen: dict) -> dict:
+    """The newest load time so far, and the greatest trade dates loaded before it and in all."""
+    newest, greatest = classified.agg(
+        F.max(F.struct(F.unix_micros("loaded_at").alias("load"), F.col("_max_before").cast("string").alias("before"))),
+        F.max("trade_date").cast("string"),
+    ).first()
+    if newest is None:
+        return seen
+    dates = [d for d in (seen.get("max_trade_date"), greatest) if d is not None]
+    if seen and seen["newest_load"] > newest.load:
+        return seen | {"max_trade_date": max(dates, default=None)}
+    return {"newest_load": newest.load, "max_before_newest": newest.before, "max_trade_date": max(dates, default=None)}
+
+
 def stream_daily_trade_windows(
     spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None, delay_days: int = 7
 ) -> DataFrame:
@@ -322,9 +343,10 @@ def stream_daily_trade_windows(
     A delivery is late when its trade date is more than the delay before the
     greatest trade date among deliveries loaded strictly earlier, so lateness
     does not depend on batch boundaries. Exact repeats are dropped by Spark's
-    streaming de-duplication on (trade_id, loaded_at). The greatest trade date
-    seen so far is one value kept with each committed result. Late deliveries
-    go to the ``late`` side table and are counted per date.
+    streaming de-duplication on (trade_id, loaded_at). Kept with each committed
+    result are the newest load time and the greatest trade dates seen before it
+    and in all, as the next batch may go on with rows of that same load time.
+    Late deliveries go to the ``late`` side table and are counted per date.
     """
     paths = StreamPaths(root or work_dir(spark, "stream_daily_trade_windows"))
     result = VersionedTable(spark, paths.table("result"))
@@ -338,13 +360,16 @@ def stream_daily_trade_windows(
         state = result.state()
         if state is not None and state["batch"] is not None and batch_id <= state["batch"]:
             return
-        prior_text = None if state is None else state.get("meta", {}).get("max_trade_date")
-        prior = None if prior_text is None else F.lit(prior_text).cast("date")
+        seen = {} if state is None else state["meta"]
+        prior = None
+        if seen:
+            before, in_all = (F.lit(seen[k]).cast("date") for k in ("max_before_newest", "max_trade_date"))
+            prior = F.when(F.unix_micros("loaded_at") > seen["newest_load"], in_all).otherwise(before)
+        batch = batch.persist()
         classified = classify_lateness(batch, delay_days, prior).persist()
         try:
             classified.filter(F.col("late")).select(*columns).write.mode("overwrite").parquet(f"{late_side}/batch={batch_id}")
-            newest = classified.agg(F.max("trade_date")).first()[0]
-            candidates = [d for d in (prior_text, None if newest is None else newest.isoformat()) if d is not None]
+            seen = _seen_after(classified, seen)
             update = daily_windows(classified)
             previous = result.read()
             if previous is not None:
@@ -359,10 +384,11 @@ def stream_daily_trade_windows(
                     F.col("notional").cast("decimal(28,2)").alias("notional"), F.col("late_dropped").cast("bigint").alias("late_dropped"),
                 ),
                 batch_id,
-                {"max_trade_date": max(candidates) if candidates else None},
+                seen,
             )
         finally:
             classified.unpersist()
+            batch.unpersist()
 
     _run(fresh, paths, handle)
     return result.read()

@@ -122,3 +122,15 @@ def test_solver_recovers_a_known_rate():
     amounts = np.array([-1000.0, 100.0, 1100.0])
     assert math.isclose(solve_irr(amounts, years), 0.10, rel_tol=1e-9)
     assert solve_irr(np.array([-100.0, -5.0]), np.array([0.0, 1.0])) is None
+
+
+def test_two_close_roots_are_found():
+    """Flows whose NPV is (v - 1/(1+a))(v - 1/(1+b)) with v the yearly discount factor, so the roots are a and b."""
+    years = np.array([0.0, 1.0, 2.0])
+    for centre in np.linspace(-0.5, 3.0, 40):
+        for gap in (0.0006, 0.002, 0.004):
+            u, w = 1 / (1 + centre - gap / 2), 1 / (1 + centre + gap / 2)
+            amounts = 1000 * np.array([u * w, -(u + w), 1.0])
+            rate = solve_irr(amounts, years)
+            assert rate is not None, (centre, gap)
+            assert abs(np.sum(amounts * (1 + rate) ** -years)) <= 1e-6 * np.abs(amounts).sum()

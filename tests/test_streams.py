@@ -8,6 +8,7 @@ must equal the independent SQL over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.compute as pc
@@ -15,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundmarts.operators.sql import oracle_queries
+from fundmarts.sources.schemas import raw_schema
 from fundmarts.streaming import jobs as ST
 
 from .compare import assert_same_rows
@@ -66,6 +68,27 @@ def test_stream_matches_whole_table_after_restart(spark, tmp_path, name, tables)
     assert_same_rows(result, source, oracle_queries()[name])
 
 
+def test_equal_load_times_in_two_files(spark, tmp_path):
+    """Rows with one load time do not make each other late, in whichever files they arrive (made-up trades)."""
+    rows = [("a", dt.date(2024, 1, 1), 0), ("b", dt.date(2024, 3, 1), 1), ("c", dt.date(2024, 1, 2), 1), ("d", dt.date(2024, 1, 3), 2)]
+    schema = raw_schema("raw_trades")
+    results = []
+    for name, files in (("one", [rows]), ("two", [rows[:2], rows[2:]])):
+        for n, part in enumerate(files):
+            full = [
+                {"trade_id": i, "trade_date": d, "status": "settled", "loaded_at": dt.datetime(2024, 3, 2, 0, 0, s)} for i, d, s in part
+            ]
+            data = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in full], schema)
+            path = tmp_path / name / f"raw_trades-{n}.parquet"
+            path.parent.mkdir(exist_ok=True)
+            pq.write_table(data.toArrow(), path)
+            os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+        result = ST.stream_daily_trade_windows(spark, str(tmp_path / name), root=str(tmp_path / f"{name}-job"), files_per_batch=1)
+        results.append({r.trade_date: (r.num_trades, r.late_dropped) for r in result.collect()})
+    assert results[0] == results[1]
+    assert results[0][dt.date(2024, 1, 2)] == (1, 0) and results[0][dt.date(2024, 1, 3)] == (0, 1)
+
+
 def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     source = data_dir("sf0.01")
     incoming = tmp_path / "incoming"
