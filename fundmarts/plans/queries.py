@@ -7,6 +7,8 @@ scheduler or notebook calls; the logic lives in :mod:`fundmarts.operators`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from ..operators import prediction as P
 from ..operators import quality as QC
 from ..session import work_dir
 from ..streaming import jobs as ST
-from ..sources.io import read_raw_tables, read_source, write_table
+from ..sources.io import read_model, read_raw_tables, read_source, write_models
 from ..sources.merge import merge_deliveries
 from ..sources.merge import quarantine_invalid_trades as quarantine_invalid_trades_split
 from ..sources.schemas import TIMESTAMPED_TABLES
@@ -258,13 +260,15 @@ def merge_cashflow_updates(spark: SparkSession, source_dir: str, target: str | N
 
 
 def quarantine_invalid_trades(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Write the valid trades and the quarantined trades with their reason; returns the quarantine."""
-    target = (target or work_dir(spark, "quarantine_invalid_trades")).rstrip("/")
+    """Write the valid trades and the quarantined trades with their reason; returns the quarantine.
+
+    Both tables become current in one step, so a run that stops half-way leaves the previous pair.
+    """
+    target = target or work_dir(spark, "quarantine_invalid_trades")
     raw = read_raw_tables(spark, source_dir, ("raw_trades", "raw_portfolios", "raw_instruments"))
     valid, quarantine = quarantine_invalid_trades_split(raw["raw_trades"], raw["raw_portfolios"], raw["raw_instruments"])
-    write_table(valid, f"{target}/valid_trades")
-    write_table(quarantine, f"{target}/quarantined_trades")
-    return spark.read.parquet(f"{target}/quarantined_trades")
+    write_models(spark, {"valid_trades": valid, "quarantined_trades": quarantine}, target, uuid.uuid4().hex)
+    return read_model(spark, target, "quarantined_trades")
 
 
 # ---------------------------------------------------------------- streams

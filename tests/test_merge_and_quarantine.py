@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmarts.plans import queries
-from fundmarts.sources.io import read_raw_tables
+from fundmarts.sources.io import read_model, read_raw_tables
 from fundmarts.sources.merge import VersionedTable, merge_deliveries, quarantine_invalid_trades, upsert_latest
 
 from .conftest import data_dir
@@ -59,3 +59,11 @@ def test_later_deliveries_on_one_target_are_applied(spark, tmp_path, query, tabl
     merged = _rows(merge(spark, str(tmp_path / "second"), target))
     assert merged == _rows(merge_deliveries(spark, str(tmp_path / "at-once"), [rows], key))
     assert _rows(merge(spark, str(tmp_path / "first"), target)) == merged
+
+
+def test_valid_and_quarantined_trades_are_published_together(spark, odd, tmp_path):
+    target = str(tmp_path / "split")
+    queries.quarantine_invalid_trades(spark, odd, target)
+    again = queries.quarantine_invalid_trades(spark, odd, target)
+    total = read_raw_tables(spark, odd, ("raw_trades",))["raw_trades"].count()
+    assert again.count() + read_model(spark, target, "valid_trades").count() == total

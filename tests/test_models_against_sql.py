@@ -24,4 +24,4 @@ def test_query_matches_sql(spark, name, tables):
 
     source = data_dir(tables)
     df = getattr(Q, name)(spark, source)
-    assert_same_rows(df, source, oracle_queries()[name])
+    assert_same_rows(df, source, oracle_queries()[name], ordered=name in ORDERED)
