@@ -48,8 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Where each tokenized piece of each document goes in the training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), length=1024)
+    """The token ids of each piece of each document, and where they go in the training sequences."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), length=1024, keep_ids=True)
 
 
 STAGES = [

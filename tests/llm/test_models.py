@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
+import numpy as np
+
 import corpus_pipeline
-from fundmarts.llm import language_id, queries, toxicity, url_filter
+from fundmarts.llm import language_id, packing, queries, toxicity, url_filter
 
 from ..conftest import data_dir
 
@@ -62,3 +66,19 @@ def test_pipeline_runs_on_dirty_tables(spark):
         docs = kept
     packed = corpus_pipeline.pack_sequences(spark, docs, data_dir("odd"))
     assert {r.doc_id for r in packed.select("doc_id").collect()} <= ids
+
+
+def test_packed_sequences_hold_the_tokens_of_all_texts(spark):
+    docs = spark.read.parquet(data_dir("odd") + "/documents.parquet")
+    sequences, places = defaultdict(bytes), defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, docs, data_dir("odd")).orderBy("sequence_id", "offset").collect():
+        assert len(sequences[r.sequence_id]) == 4 * r.offset
+        sequences[r.sequence_id] += r.ids
+        places[r.doc_id].append((r.piece, r.sequence_id, r.offset, r.length))
+    encoding = packing.byte_encoding(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    texts = Counter(r.doc_id for r in docs.collect())
+    for r in docs.collect():
+        if texts[r.doc_id] == 1:
+            ids = b"".join(sequences[s][4 * a : 4 * (a + n)] for _, s, a, n in sorted(places[r.doc_id]))
+            assert np.frombuffer(ids, "<u4").tolist() == [*encoding.encode(r.text or "", allowed_special="all"), 2]
+    assert places.keys() == texts.keys()
