@@ -28,14 +28,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id. Rows without an id stay."""
-    groups = simhash.simhash_components(docs, shingle=3, max_bits=3)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"))
-    # Rows that repeat an id are one document; those without any are told apart by a number.
-    rows = rows.withColumn("nameless", F.when(F.col("id").isNull(), F.monotonically_increasing_id()))
-    rows = rows.join(gone, F.col("id") == F.col("copy_id"), "left_anti")
-    return rows.dropDuplicates(["id", "nameless"]).select("doc.*")
+    """One row of each group of near copies: that with the smallest id, or any if none has one."""
+    # Ids may be missing or repeated, so rows are told apart by numbers; written, since these must not change.
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    groups = simhash.simhash_components(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle=3, max_bits=3)
+    ids = rows.select("row", F.col("doc.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("row")
+    kept = groups.join(ids, groups["doc_id"] == ids["row"]).groupBy("component_id").agg(first)
+    return rows.join(written(kept.select("row"), "first-copies"), "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

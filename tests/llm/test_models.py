@@ -82,3 +82,12 @@ def test_packed_sequences_hold_the_tokens_of_all_texts(spark):
             ids = b"".join(sequences[s][4 * a : 4 * (a + n)] for _, s, a, n in sorted(places[r.doc_id]))
             assert np.frombuffer(ids, "<u4").tolist() == [*encoding.encode(r.text or "", allowed_special="all"), 2]
     assert places.keys() == texts.keys()
+
+
+def test_near_copies_are_judged_by_row(spark):
+    """Made-up texts: an id that names a copy and another text, an id with two texts, and copies without an id."""
+    a, b, c, d, e = (" ".join(f"{name}{n}" for n in range(60)) for name in "abcde")
+    rows = [(7, a), (1, a), (7, b), (8, c), (8, d), (None, e), (None, e), (None, a), (9, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (7, b), (8, c), (8, d), (None, e), (9, None)], key=str)
