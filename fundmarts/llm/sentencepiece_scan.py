@@ -9,7 +9,9 @@ product. From the combined matrices the best state at every boundary follows,
 and each chunk then finds its own pieces, independently of all others.
 
 No piece runs across a word start, so inside a chunk words are cut one by one
-and remembered. Decoding joins the pieces again.
+and remembered. Decoding joins the pieces again. Where a text itself has the
+mark that stands for a space in pieces, it is spelled in bytes, so that every
+text comes back as it was.
 """
 
 from __future__ import annotations
@@ -31,6 +33,13 @@ REMEMBERED_WORDS = 500_000
 NEVER = -np.inf
 
 
+def swapped(text: str) -> str:
+    """The text with marks for its spaces and spaces for its marks. Swapped twice, it is the same again."""
+    if SPACE not in text or " " not in text:  # nearly all texts
+        return text.replace(" ", SPACE) if SPACE not in text else text.replace(SPACE, " ")
+    return SPACE.join(part.replace(SPACE, " ") for part in text.split(" "))
+
+
 class PieceModel(dict):
     """Ids (as bytes) and score of the best cut by word; a missing word is cut and remembered."""
 
@@ -39,7 +48,7 @@ class PieceModel(dict):
         super().__init__()
         self.ids = {p: n for n, (p, score) in enumerate(pieces, first_id) if score is not None}
         self.scores = {p: score for p, score in pieces if score is not None}
-        self.spelled = {n: p.encode() for p, n in self.ids.items()} | {n: bytes([b]) for b, n in fallback.items()}
+        self.spelled = {n: swapped(p).encode() for p, n in self.ids.items()} | {n: bytes([b]) for b, n in fallback.items()}
         self.fallback = fallback
         self.unknown = min(self.scores.values()) - 10  # for a character that is no piece
         self.longest = max(map(len, self.scores))
@@ -84,7 +93,7 @@ class PieceModel(dict):
             if (n := self.ids.get(piece)) is not None:
                 ids.append(n)
             else:
-                ids += [self.fallback[b] for b in reversed(piece.encode())]
+                ids += [self.fallback[b] for b in reversed(swapped(piece).encode())]
             at = back[at]
         return np.array(ids[::-1], np.int32).tobytes(), total
 
@@ -137,13 +146,13 @@ class PieceModel(dict):
         return self.pieces(text[:first], enter)[0] + middle + self.pieces(text[last:], 0, size - last, size - last + leave)[0]
 
     def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, with a mark for each space."""
-        return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace")
+        """The text of ``ids``, marked as by :func:`marked`."""
+        return swapped(b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace"))
 
 
 def marked(text: str | None) -> str:
-    """The text as pieces spell it: it starts like a word, and spaces are marks."""
-    return f" {text}".replace(" ", SPACE) if text else ""
+    """The text as pieces spell it: it starts like a word, and spaces and marks are swapped."""
+    return swapped(f" {text}") if text else ""
 
 
 @lru_cache(maxsize=2)
@@ -174,27 +183,28 @@ def _best_states(matrices: list[np.ndarray]) -> list[tuple[int, int]]:
 
 
 def encode_texts(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``doc_id, chunk, ids, n_tokens, restored`` for ``docs`` (doc_id, text): the pieces of each chunk of each text.
+    """``doc_id, row, chunk, ids, n_tokens, restored`` for ``docs`` (doc_id, text): the pieces of each chunk of each text.
 
-    Short texts are one chunk. The chunks' ids in order are those of the whole
+    Short texts are one chunk, and their ``row`` is NULL; for others it is a
+    number that only the chunks of one text share. The chunks' ids in order are those of the whole
     text, a way of greatest total score. ``restored`` says whether decoding
     them gives the text back. NULL and empty texts have one chunk without ids.
     Rows with a repeated or NULL ``doc_id`` are encoded each for itself. Other
     columns are not read. The model file must have the same path on every machine.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    result = f"doc_id {kind}, chunk int, ids array<int>, n_tokens long, restored boolean"
+    result = f"doc_id {kind}, row long, chunk int, ids array<int>, n_tokens long, restored boolean"
 
     def encoded(columns, parts):
         """``parts``: text with what follows, size, and both states of each chunk."""
         model = piece_model(model_file)
         ids = [np.frombuffer(model.encode(*p), np.int32) for p in parts]
         same = [model.decode(i.tolist()) == text[enter : size + leave] for i, (text, size, enter, leave) in zip(ids, parts)]
-        return {"doc_id": columns["doc_id"], "chunk": columns["chunk"], "ids": ids, "n_tokens": map(len, ids), "restored": same}
+        return {n: columns[n] for n in ("doc_id", "row", "chunk")} | {"ids": ids, "n_tokens": map(len, ids), "restored": same}
 
     def whole(columns):
         texts = [marked(t) for t in columns["text"]]
-        return encoded(columns | {"chunk": [0] * len(texts)}, [(t, len(t), 0, 0) for t in texts])
+        return encoded(columns | {"row": [None] * len(texts), "chunk": [0] * len(texts)}, [(t, len(t), 0, 0) for t in texts])
 
     long = F.coalesce(F.char_length("text") > chunk_chars, F.lit(False))
     short_texts = map_rows(docs.where(~long).select("doc_id", "text"), result, whole)
@@ -232,7 +242,29 @@ def encode_texts(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHAR
     parts = map_rows(chunks.repartition("row", "chunk"), "row long, chunk int, matrix array<double>", matrices)
     bounds = written(parts.groupBy("row").applyInArrow(states, "row long, chunk int, enter int, leave int"), "chunk-states")
     long_texts = map_rows(
-        chunks.join(bounds, ["row", "chunk"]).drop("row"), result,
+        chunks.join(bounds, ["row", "chunk"]), result,
         lambda c: encoded(c, list(zip(c["text"], c["size"], c["enter"], c["leave"]))),
     )
     return short_texts.unionByName(long_texts)
+
+
+def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id, text`` for each text that :func:`encode_texts` made ``encoded`` (doc_id, row, chunk, ids) of.
+
+    Chunks are spelled in parallel and joined in order. NULL texts, which have
+    no ids, come back empty. Other columns are not read.
+    """
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+
+    def spelled(columns):
+        model = piece_model(model_file)
+        texts = [swapped(model.decode(ids)) for ids in columns.pop("ids")]
+        return columns | {"text": [t[1:] if chunk == 0 else t for t, chunk in zip(texts, columns["chunk"])]}
+
+    def parts(condition):
+        rows = encoded.where(condition).select("doc_id", "row", "chunk", "ids")
+        return map_rows(rows, f"doc_id {kind}, row long, chunk int, text string", spelled)
+
+    in_order = F.array_sort(F.collect_list(F.struct("chunk", "text")))
+    long_texts = parts("row IS NOT NULL").groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_join(in_order["text"], "").alias("text"))
+    return parts("row IS NULL").select("doc_id", "text").unionByName(long_texts.select("doc_id", "text"))

@@ -76,6 +76,15 @@ def test_chunked_encoding_scores_like_the_whole_text(texts, chunk_chars):
             assert sum(score[n] for n in ids) == model.path(marked)[0][-1]
 
 
+@pytest.mark.parametrize("chunk_chars", [7, 1 << 15])
+def test_decoding_gives_every_text_back(spark, texts, chunk_chars):
+    marks = [(n, t) for n, t in enumerate(["▁", "a▁b c", " ▁ ▁▁", "▁▁word ▁word" * 5], 20)]
+    docs = texts.select("doc_id", "text").union(spark.createDataFrame(marks, "doc_id long, text string"))
+    encoded = sentencepiece_scan.encode_texts(docs, MODEL, chunk_chars)
+    assert encoded.where("NOT restored").isEmpty()
+    assert _by_row(sentencepiece_scan.decode_texts(encoded, MODEL), "doc_id", "text") == _by_row(docs.fillna("", "text"), "doc_id", "text")
+
+
 def test_packed_pieces_are_the_librarys_tokens_without_gaps(texts):
     from tokenizers import Tokenizer
 
