@@ -5,8 +5,10 @@ text is cut into chunks, and a piece may cross the cut. How many characters it
 reaches into the next chunk is the state at the boundary. For each chunk a
 matrix holds the best score from every state at its start to every state at its
 end; such matrices combine like products, with maximum for sum and sum for
-product. From the combined matrices the best state at every boundary follows,
-and each chunk then finds its own pieces, independently of all others.
+product. Runs of neighbouring chunks are combined in parallel. From the combined
+matrices the best states at the ends of each run follow, from these the states
+at every boundary inside it, and each chunk then finds its own pieces,
+independently of all others.
 
 No piece runs across a word start, so inside a chunk words are cut one by one
 and remembered. Decoding joins the pieces again. Where a text itself has the
@@ -17,7 +19,7 @@ text comes back as it was.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from .texts import LETTERS, map_rows, map_tasks, written
 
 SPACE = "▁"  # stands for a space inside pieces
 CHUNK_CHARS = 1 << 15
+RUN_CHUNKS = 64  # neighbouring chunks whose matrices are combined in one piece of work
 REMEMBERED_WORDS = 500_000
 NEVER = -np.inf
 
@@ -169,12 +172,17 @@ def piece_model(model_file: str) -> PieceModel:
     return PieceModel(pieces, fallback)
 
 
-def _best_states(matrices: list[np.ndarray]) -> list[tuple[int, int]]:
-    """The states at both ends of each chunk on the best way from state 0 to state 0."""
-    reached = [np.where(np.arange(len(matrices[0])) == 0, 0.0, NEVER)]
+def combined(matrices: list[np.ndarray]) -> np.ndarray:
+    """The matrix of neighbouring chunks taken as one."""
+    return reduce(lambda a, b: (a[:, :, None] + b).max(axis=1), matrices)
+
+
+def _best_states(matrices: list[np.ndarray], enter: int = 0, leave: int = 0) -> list[tuple[int, int]]:
+    """The states at both ends of each chunk on the best way from state ``enter`` to state ``leave``."""
+    reached = [np.where(np.arange(len(matrices[0])) == enter, 0.0, NEVER)]
     for m in matrices:
         reached.append((reached[-1][:, None] + m).max(axis=0))
-    states, leave = [], 0
+    states = []
     for before, m in zip(reached[-2::-1], matrices[::-1]):
         enter = int((before + m[:, leave]).argmax())
         states.append((enter, leave))
@@ -232,15 +240,32 @@ def encode_texts(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHAR
         flat = [model.transfer(t, n).ravel() for t, n in zip(columns["text"], columns["size"])]
         return {"row": columns["row"], "chunk": columns["chunk"], "matrix": flat}
 
-    def states(table: pa.Table) -> pa.Table:
-        table = table.sort_by("chunk")
+    def in_order(table: pa.Table, place: str) -> tuple[pa.Table, list[np.ndarray]]:
+        table = table.sort_by(place)
         flat = [np.array(m) for m in table["matrix"].to_pylist()]
-        enter, leave = zip(*_best_states([m.reshape(int(len(m) ** 0.5), -1) for m in flat]))
-        return pa.table({"row": table["row"], "chunk": table["chunk"], "enter": pa.array(enter, pa.int32()), "leave": pa.array(leave, pa.int32())})
+        return table, [m.reshape(int(len(m) ** 0.5), -1) for m in flat]
+
+    def combine(table: pa.Table) -> pa.Table:
+        table, found = in_order(table, "chunk")
+        return table.select(["row", "run"]).slice(0, 1).append_column("matrix", pa.array([combined(found).ravel()], pa.list_(pa.float64())))
+
+    def states(place: str):
+        """Both states of each ``place``, given those at the ends of them all."""
+
+        def states_of(table: pa.Table) -> pa.Table:
+            table, found = in_order(table, place)
+            enter, leave = zip(*_best_states(found, table["enter"][0].as_py(), table["leave"][0].as_py()))
+            return pa.table({"row": table["row"], place: table[place], "enter": pa.array(enter, pa.int32()), "leave": pa.array(leave, pa.int32())})
+
+        return states_of
 
-    # One small matrix for each chunk meets the others of its text here.
     parts = map_rows(chunks.repartition("row", "chunk"), "row long, chunk int, matrix array<double>", matrices)
-    bounds = written(parts.groupBy("row").applyInArrow(states, "row long, chunk int, enter int, leave int"), "chunk-states")
+    parts = written(parts.withColumn("run", F.floor(F.col("chunk") / RUN_CHUNKS).cast("int")), "chunk-matrices")
+    runs = parts.groupBy("row", "run").applyInArrow(combine, "row long, run int, matrix array<double>")
+    # One small matrix for each run meets the others of its text here.
+    ends = runs.withColumns({"enter": F.lit(0), "leave": F.lit(0)}).groupBy("row").applyInArrow(states("run"), "row long, run int, enter int, leave int")
+    inside = parts.join(ends, ["row", "run"]).groupBy("row", "run")
+    bounds = written(inside.applyInArrow(states("chunk"), "row long, chunk int, enter int, leave int"), "chunk-states")
     long_texts = map_rows(
         chunks.join(bounds, ["row", "chunk"]), result,
         lambda c: encoded(c, list(zip(c["text"], c["size"], c["enter"], c["leave"]))),

@@ -76,6 +76,13 @@ def test_chunked_encoding_scores_like_the_whole_text(texts, chunk_chars):
             assert sum(score[n] for n in ids) == model.path(marked)[0][-1]
 
 
+def test_combined_chunks_score_like_the_whole_text():
+    model, text = sentencepiece_scan.piece_model(MODEL), sentencepiece_scan.marked("the end of unbelievable things " * 4)
+    parts = [model.transfer(text[i : i + 9 + model.longest - 1], min(9, len(text) - i)) for i in range(0, len(text), 9)]
+    left, right = sentencepiece_scan.combined(parts[:5]), sentencepiece_scan.combined(parts[5:])
+    assert sentencepiece_scan.combined([left, right])[0, 0] == sentencepiece_scan.combined(parts)[0, 0] == model.path(text)[0][-1]
+
+
 @pytest.mark.parametrize("chunk_chars", [7, 1 << 15])
 def test_decoding_gives_every_text_back(spark, texts, chunk_chars):
     marks = [(n, t) for n, t in enumerate(["▁", "a▁b c", " ▁ ▁▁", "▁▁word ▁word" * 5], 20)]
