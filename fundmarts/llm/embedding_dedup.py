@@ -7,7 +7,8 @@ similar size. Only blocks whose bounding boxes come within eps are joined, by
 halving both and dropping the halves that are too far apart. What remains is
 compared exactly, in double precision.
 
-Equal vectors are one member with a weight, so copies cost nothing.
+Equal vectors are one member with a weight, so copies cost nothing. Vectors of
+different lengths have no cosine, so each length is joined by itself.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ BLOCK_SIZE = 4096  # vectors
 LEAF_SIZE = 512
 
 
-def _unit(values: list | None, dims: int) -> np.ndarray | None:
+def _unit(values: list | None) -> np.ndarray | None:
     """The vector scaled to length one, or None if it can't be compared."""
-    if values is None or len(values) != dims or None in values:
+    if values is None or None in values:
         return None
     x = np.array(values, np.float64)
     top = np.abs(x).max(initial=0.0)
@@ -149,18 +150,16 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
 
     ``n_links`` counts the other rows with a cosine of at least ``cosine``;
     ``component_id`` is the smallest ``vec_id`` reachable over such links, and
-    the row that has it is kept. Vectors that are NULL or zero, hold NULL or
-    non-finite components, or differ in length from most, link with nothing. A
-    row without an id counts as a link of others and names no component; rows
-    with the same id are separate rows. Other columns are not read.
+    the row that has it is kept. Only vectors with equally many components
+    link. Vectors that are NULL or zero, or hold NULL or non-finite components,
+    link with nothing. A row without an id counts as a link of others and names
+    no component; rows with the same id are separate rows. Other columns are
+    not read.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    sizes = vectors.where("size(embedding) > 0").groupBy(F.size("embedding").alias("dims")).count()
-    common = sizes.orderBy(F.desc("count"), "dims").first()
-    dims = common["dims"] if common else 1
 
     def prepared(columns):
-        units = [_unit(v, dims) for v in columns["embedding"]]
+        units = [_unit(v) for v in columns["embedding"]]
         digests = [None if u is None else hashlib.blake2b(np.round(u, 15).tobytes(), digest_size=16).hexdigest() for u in units]
         return {"vec_id": columns["vec_id"], "digest": digests, "unit": units}
 
@@ -168,9 +167,23 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     named = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"), F.first("unit").alias("unit"))
     # A vector that only rows without an id have gets a negative number of its own for the join.
     members = written(named.withColumn("id", F.coalesce("id", -F.abs(F.xxhash64("digest")) - 1)), "members")
-    if members.isEmpty():
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    sizes = members.groupBy(F.size("unit").alias("dims")).count().collect()  # one row for each length
+    # A length with a single member has no pairs to compare.
+    compared = [row["dims"] for row in sizes if row["count"] > 1]
+    alone = members.where(~F.size("unit").isin(compared))
+    by_digest = alone.select("digest", (F.col("weight") - 1).alias("n_links"), F.when(F.col("id") >= 0, F.col("id")).alias("component_id"))
+    for dims in compared:
+        by_digest = by_digest.unionByName(_linked_members(members.where(F.size("unit") == dims), dims, cosine))
+    own = rows.select("vec_id", "digest").join(by_digest, "digest", "left")
+    component = F.when(F.col("digest").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
+    return own.select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
+        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"),
+    )
+
 
+def _linked_members(members: DataFrame, dims: int, cosine: float) -> DataFrame:
+    """``digest, n_links, component_id`` for different vectors of ``dims`` components."""
     axes = principal_axes(members, dims)
     eps = float(np.sqrt(2 - 2 * cosine)) + 1e-9
     place = lambda c: {k: c[k] for k in ("id", "weight", "unit")} | {"place": list(np.array(c["unit"]) @ axes)}
@@ -203,10 +216,4 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     joined = members.select("id", "digest", "weight").join(counts, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
     joined = written(joined.select("digest", "id", (F.col("weight") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component")), "members")
     names = joined.where("id >= 0").groupBy("component").agg(F.min("id").alias("component_id"))
-    by_digest = written(joined.join(names, "component", "left").select("digest", "n_links", "component_id"), "members")
-    own = rows.select("vec_id", "digest").join(by_digest, "digest", "left")
-    component = F.when(F.col("digest").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
-    return own.select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"),
-    )
+    return written(joined.join(names, "component", "left").select("digest", "n_links", "component_id"), "members")

@@ -97,6 +97,17 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_embeddings_of_every_length_are_linked(spark):
+    x, y = [1.0, 2.0, 3.0, 4.0], [1.0, -1.0, 0.5]
+    vectors = [x, x, [4.0, -3.0, 2.0, -1.0], [1.0, 2.0, 3.0, 4.1], y, [1.0, -1.0, 0.51], [0.0, 0.0, 1.0], y, [1.0, 2.0], [2.0, 4.0]]
+    rows = embedding_dedup.link_embeddings(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    got = [(r.n_links, r.component_id, r.kept) for r in sorted(rows, key=lambda r: r.vec_id)]
+    assert got == [
+        (2, 0, True), (2, 0, False), (0, 2, True), (2, 0, False), (2, 4, True),
+        (2, 4, False), (0, 6, True), (2, 4, False), (1, 8, True), (1, 8, False),
+    ]
+
+
 def test_empty_tables_give_empty_results(spark, texts):
     none = texts.where("doc_id = -1")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
