@@ -9,16 +9,17 @@ if even the lower bound of its posterior share of bad pages is too high.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .texts import written
+from .texts import python_column, written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Suffixes of two labels under which the public registers names; all others have one label.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk")
+#: Common suffixes of two labels under which the public registers names. Under any that is not listed, unrelated
+#: sites count as one domain; give the lines of the full public suffix list where that matters.
+COMMON_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk")
 
 
 def url_host(url: Column) -> Column:
@@ -47,14 +48,24 @@ def matching_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column)
     return rule, verdict
 
 
-def registered_domain(host: Column) -> Column:
-    last_two = F.substring_index(host, ".", -2)
-    return F.when(last_two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(last_two)
+def split_host(host: str, suffixes: Collection[str]) -> tuple[str, str]:
+    """Registered domain and public suffix of a host.
 
-
-def public_suffix(host: Column) -> Column:
-    last_two = F.substring_index(host, ".", -2)
-    return F.when(last_two.isin(*TWO_LABEL_SUFFIXES), last_two).otherwise(F.substring_index(host, ".", -1))
+    ``suffixes`` has rules as the public suffix list writes them: ``co.uk``,
+    ``*.ck`` for all names under ck, ``!www.ck`` for an exception. The longest
+    fitting rule decides; without one, the last label is the suffix.
+    """
+    labels = host.split(".")
+    first = len(labels) - 1
+    for i in range(len(labels)):
+        name, above = ".".join(labels[i:]), ".".join(labels[i + 1 :])
+        if f"!{name}" in suffixes:
+            first = i + 1
+            break
+        if name in suffixes or f"*.{above}" in suffixes:
+            first = i
+            break
+    return ".".join(labels[max(0, first - 1) :]), ".".join(labels[first:])
 
 
 def _prior_strength(groups: DataFrame) -> float:
@@ -77,15 +88,22 @@ def _prior_strength(groups: DataFrame) -> float:
     return min(1000.0, max(2.0, 1 / r - 1)) if r > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Collection[str] = COMMON_SUFFIXES) -> DataFrame:
     """``host, n, bad, share, lower, upper`` from rows of ``host`` and ``bad``.
 
     ``bad`` is 1 or 0, or NULL for a page whose outcome is unknown. The bounds
     hold the posterior share of bad pages with about 90 % probability.
+    ``suffixes`` are the rules of :func:`split_host`.
     """
+    rules = frozenset(suffixes)
+
+    def split(hosts):
+        return [dict(zip(("domain", "suffix"), split_host(h, rules))) for h in hosts]
+
     by_host = written(
         outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-        .select("host", registered_domain(F.col("host")).alias("domain"), public_suffix(F.col("host")).alias("suffix"), "n", "bad"),
+        .select("host", python_column("domain string, suffix string", split)("host").alias("parts"), "n", "bad")
+        .select("host", "parts.*", "n", "bad"),
         "host-outcomes",
     )
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
@@ -109,18 +127,21 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], max_bad_share: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[tuple[str, str]], max_bad_share: float = 0.5, suffixes: Collection[str] = COMMON_SUFFIXES
+) -> DataFrame:
     """``page_id, host, path, rule, verdict, bad_share`` for each row of ``pages`` (page_id, url, bad).
 
     The longest fitting rule decides; without one, a page is blocked if its
     host's share of bad pages lies above ``max_bad_share`` beyond doubt. A NULL
     url, or one without ``://``, has an empty host and path, and such pages
-    share a reputation. Rows with a repeated or NULL ``page_id`` keep a row
+    share a reputation. ``suffixes`` tell which hosts belong to one domain, by
+    the rules of :func:`split_host`. Rows with a repeated or NULL ``page_id`` keep a row
     each. Other columns are not read.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "bad")
     # Written first: Spark then knows its size, and broadcasts it or splits the rows of a large host.
-    reputation = written(host_reputation(parts.select("host", "bad")), "host-reputation")
+    reputation = written(host_reputation(parts.select("host", "bad"), suffixes), "host-reputation")
     rule, verdict = matching_rule(rules, F.col("host"), F.col("path"))
     return parts.join(reputation.select("host", "share", "lower"), "host", "left").select(
         "page_id", "host", "path", rule.alias("rule"),

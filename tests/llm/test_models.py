@@ -57,6 +57,19 @@ def test_rules_and_reputation_decide(spark):
     assert (got[6][3], got[70][3], got[126][3]) == ("block", "allow", "allow") and len(got) == len(pages)
 
 
+def test_listed_suffixes_part_unrelated_sites(spark):
+    suffixes = ["com", "ar", "com.ar", "*.ck", "!www.ck", "city.kobe.jp"]
+    hosts = ["a.b.com.ar", "com.ar", "x.shop.co.ck", "a.www.ck", "x.y.city.kobe.jp", "b.new", "", "b.com"]
+    assert [url_filter.split_host(h, suffixes) for h in hosts] == [
+        ("b.com.ar", "com.ar"), ("com.ar", "com.ar"), ("shop.co.ck", "co.ck"), ("www.ck", "ck"),
+        ("y.city.kobe.jp", "city.kobe.jp"), ("b.new", "new"), ("", ""), ("b.com", "com"),
+    ]
+    pages = [("http://bad.com.ar/", 1)] * 60 + [(f"http://good{n}.com.ar/", 0) for n in range(60)] + [("http://www.bad.com.ar/", None), ("http://new.com.ar/", None)]
+    rows = spark.createDataFrame([(n, *p) for n, p in enumerate(pages)], "page_id long, url string, bad int")
+    shares = {r.host: r.bad_share for r in url_filter.judge_urls(rows, [], suffixes=suffixes).collect()}
+    assert shares["www.bad.com.ar"] > shares["new.com.ar"]
+
+
 def test_pipeline_runs_on_dirty_tables(spark):
     docs = spark.read.parquet(data_dir("odd") + "/documents.parquet")
     ids = {r.doc_id for r in docs.select("doc_id").collect()}
