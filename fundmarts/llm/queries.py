@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embedding_dedup, language_id, packing, quality_rules, sentencepiece_scan, simhash, substring_dedup, token_counts, toxicity, url_filter
+from . import embedding_dedup, language_id, lexical_search, packing, quality_classifier, quality_rules
+from . import sentencepiece_scan, simhash, substring_dedup, token_counts, toxicity, url_filter
 from .texts import read_table
 
 
@@ -97,3 +98,16 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pieces of every document, chunk by chunk, and whether they give its text back."""
     return sentencepiece_scan.encode_texts(read_table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item, to see where a benchmark has leaked into the corpus."""
+    docs, items = (read_table(spark, source_dir, t) for t in ("documents", "benchmark"))
+    return lexical_search.search(docs, items, k=50)
+
+
+def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is good text, learned from documents labelled good and unlabelled ones."""
+    docs = read_table(spark, source_dir, "documents")
+    model = quality_classifier.fit_quality(docs, read_table(spark, source_dir, "labels"))
+    return quality_classifier.score_quality(docs, model, threshold=0.3)

@@ -25,9 +25,9 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
-def is_held_out(doc_id: Column) -> Column:
-    """True for the third of the documents that no model may learn from; a NULL id counts as held out."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(True))
+def is_held_out(doc_id: Column, parts: int = 3, part: int = 1) -> Column:
+    """True for the documents that no model may learn from, one of ``parts`` equal shares; a NULL id counts as held out."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % parts == part, F.lit(True))
 
 
 Rows = dict[str, Iterable]
