@@ -3,8 +3,8 @@
     python -m fundmarts <query> <source_dir> [--show N] [--out PATH]
 
 Prints the first N rows (default 20), or writes the whole result as Parquet to
-PATH. The daily refresh exits with status 1 when a blocking data check fails,
-after its models are written.
+PATH. The daily refresh exits with status 1 when a data check finds violations;
+its models are written and published all the same.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import argparse
 import sys
 
 from .plans import queries as Q
-from .plans.refresh import DataCheckError
+from .plans.refresh import run_daily_refresh
 from .session import build_session
 
 
@@ -30,17 +30,21 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown query {args.query}")
     spark = build_session(master=args.master)
     try:
-        df = run(spark, args.source_dir)
+        violations = {}
+        if run is Q.daily_full_refresh:
+            daily = run_daily_refresh(spark, args.source_dir)
+            df, violations = daily.row_counts, {check: n for check, n in daily.violations.items() if n}
+        else:
+            df = run(spark, args.source_dir)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
             df.show(args.show, truncate=False)
-    except DataCheckError as failed:
-        print(failed, file=sys.stderr)
-        return 1
+        if violations:
+            print(f"data checks failed: {violations}", file=sys.stderr)
+        return 1 if violations else 0
     finally:
         spark.stop()
-    return 0
 
 
 if __name__ == "__main__":

@@ -24,6 +24,7 @@ from ..functions.columns import (
     pos0,
     posn,
 )
+from .joins import times_copies, with_copies
 from .windows import keep_greatest, running_totals
 
 
@@ -215,16 +216,15 @@ def int_portfolio_attribution(positions: DataFrame, instruments: DataFrame, port
     No calendar join; NULL-dated positions are dropped and a NULL sector is its
     own group. Totals are the sums over all sectors of the portfolio and date.
     """
-    joined = (
-        positions.filter(F.col("position_date").isNotNull())
-        .join(instruments.select("instrument_id", "sector"), "instrument_id")
-        .join(portfolios.select("portfolio_id", "portfolio_name", "strategy", "fund_id"), "portfolio_id")
-    )
-    sectors = joined.groupBy("portfolio_id", "portfolio_name", "strategy", "fund_id", "position_date", "sector").agg(
+    dated = positions.filter(F.col("position_date").isNotNull()).join(instruments.select("instrument_id", "sector"), "instrument_id")
+    # Summed before portfolios are joined, so that a large portfolio's positions never meet in one task.
+    held = dated.groupBy("portfolio_id", "position_date", "sector").agg(
         F.sum("market_value").alias("sector_mv"),
         F.sum("unrealized_gain_loss").alias("sector_ugl"),
         F.countDistinct("instrument_id").alias("num_instruments"),
     )
+    owners = with_copies(portfolios, "portfolio_id", "portfolio_name", "strategy", "fund_id")
+    sectors = times_copies(owners.join(held, "portfolio_id"), "sector_mv", "sector_ugl")
     day = Window.partitionBy("portfolio_id", "position_date")
     total_mv = F.sum("sector_mv").over(day).cast("decimal(28,2)")
     total_ugl = F.sum("sector_ugl").over(day).cast("decimal(29,2)")

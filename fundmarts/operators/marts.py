@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_double, div0, fiscal_quarter, fiscal_year, pos0, posn
+from .joins import times_copies, with_copies
 
 
 def fact_portfolio_summary(portfolios: DataFrame, positions: DataFrame) -> DataFrame:
@@ -21,8 +22,8 @@ def fact_portfolio_summary(portfolios: DataFrame, positions: DataFrame) -> DataF
     snapshots count. A NULL date is its own row. The return divides by the
     absolute cost and is 0 when the cost total is 0 or NULL.
     """
-    joined = portfolios.select("portfolio_id", "portfolio_name", "strategy", "fund_id", "manager_name").join(positions, "portfolio_id")
-    agg = joined.groupBy("portfolio_id", "portfolio_name", "strategy", "fund_id", "manager_name", "position_date").agg(
+    # Summed before the join, so that a large portfolio's positions never meet in one task.
+    held = positions.groupBy("portfolio_id", "position_date").agg(
         F.countDistinct("instrument_id").alias("num_positions"),
         F.sum("market_value").alias("total_market_value"),
         F.sum("cost_basis").alias("total_cost_basis"),
@@ -30,6 +31,8 @@ def fact_portfolio_summary(portfolios: DataFrame, positions: DataFrame) -> DataF
         F.max("market_value").alias("largest_position_mv"),
         F.min("market_value").alias("smallest_position_mv"),
     )
+    owners = with_copies(portfolios, "portfolio_id", "portfolio_name", "strategy", "fund_id", "manager_name")
+    agg = times_copies(owners.join(held, "portfolio_id"), "total_market_value", "total_cost_basis", "total_unrealized_pnl")
     return agg.select(
         "portfolio_id", "portfolio_name", "strategy", "fund_id", "manager_name", "position_date", "num_positions",
         "total_market_value", "total_cost_basis", "total_unrealized_pnl",

@@ -81,6 +81,9 @@ MODEL_CHECKS: tuple[tuple[str, str, str], ...] = (
 
 DAILY_LOSS_LIMIT = 100_000_000
 
+#: Names the number of rows among the counts observed while a model is written.
+ROW_COUNT = "row_count"
+
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -232,26 +235,6 @@ def profile_tables(raw: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def model_check_counts(df: DataFrame, model: str, unique: Sequence[str], not_null: Sequence[str]) -> DataFrame:
-    """(model, check_type, column_name, failures) for a model's declared checks, in few passes.
-
-    One grouped pass per unique column yields both its duplicated-value count
-    and its NULL count; the remaining not-NULL columns share one more pass.
-    """
-    frames = []
-    for c in unique:
-        counted = key_check_counts(df, model, c, unique=True)
-        if c not in not_null:
-            counted = counted.filter(F.col("check_type") == "unique")
-        frames.append(counted.select(F.col("table_name").alias("model"), "check_type", "column_name", "failures"))
-    rest = [c for c in not_null if c not in unique]
-    if rest:
-        frames.append(
-            null_counts(df, model, rest).select("model", F.lit("not_null").alias("check_type"), "column_name", F.col("null_rows").alias("failures"))
-        )
-    return _union(frames)
-
-
 def _declared_checks() -> dict[str, tuple[str, list[str], list[str]]]:
     """Per model: its layer, unique columns and not-NULL columns, in declaration order."""
     plan: dict[str, tuple[str, list[str], list[str]]] = {}
@@ -269,41 +252,46 @@ def _declared_checks() -> dict[str, tuple[str, list[str], list[str]]]:
     return plan
 
 
-def quality_report(raw: Mapping[str, DataFrame], models: Mapping[str, DataFrame], limit: int | float = DAILY_LOSS_LIMIT) -> DataFrame:
+def observed_counts(model: str) -> list[Column]:
+    """Rows of a model and NULLs of each column declared never NULL, to be observed while it is written."""
+    _, _, not_null = _declared_checks().get(model, ("", [], []))
+    return [F.count(F.lit(1)).alias(ROW_COUNT), *(F.count_if(F.col(c).isNull()).alias(c) for c in not_null)]
+
+
+def quality_report(
+    raw: Mapping[str, DataFrame],
+    models: Mapping[str, DataFrame],
+    observed: Mapping[str, Mapping[str, int]],
+    limit: int | float = DAILY_LOSS_LIMIT,
+) -> DataFrame:
     """Violation count of every declared check over sources, staging, intermediate models and marts.
 
+    ``models`` are stored tables and ``observed`` holds what
+    :func:`observed_counts` gave while each was written, so NULLs are not counted
+    again; the other checks read only the key columns of the stored tables.
+
     Columns: layer, model, check_type, column_name, failures. Unique checks
     count duplicated values, not-NULL checks NULL rows, the relationship check
-    orphan rows and the loss check failing dates; 0 passes. Checks on one
-    model are counted together, so each model is read in as few passes as its
-    unique keys allow.
+    orphan rows and the loss check failing dates; 0 passes.
     """
 
-    def row(layer: str, model: str, check: str, column: str, counted: DataFrame) -> DataFrame:
-        return counted.select(
+    def counted(layer: str, model: str, check: str, column: str, offending: DataFrame) -> DataFrame:
+        return offending.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(layer).alias("layer"), F.lit(model).alias("model"), F.lit(check).alias("check_type"),
-            F.lit(column).alias("column_name"), F.col("failures").cast("bigint").alias("failures"),
+            F.lit(column).alias("column_name"), "failures",
         )
 
-    def count_rows(df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("failures"))
-
-    frames = [
-        source_key_checks(raw).select(
-            F.lit("source").alias("layer"), F.col("table_name").alias("model"), "check_type", "column_name",
-            F.col("failures").cast("bigint").alias("failures"),
-        )
-    ]
+    sources = source_key_checks(raw)
+    frames = [sources.select(F.lit("source").alias("layer"), F.col("table_name").alias("model"), "check_type", "column_name", "failures")]
+    nulls = []
     for model, (layer, unique, not_null) in _declared_checks().items():
-        frames.append(
-            model_check_counts(models[model], model, unique, not_null).select(
-                F.lit(layer).alias("layer"), "model", "check_type", "column_name", F.col("failures").cast("bigint").alias("failures")
-            )
-        )
-    frames.append(
-        row("staging", "stg_positions", "relationships", "portfolio_id",
-            count_rows(orphan_positions(models["stg_positions"], models["stg_portfolios"])))
-    )
-    frames.append(row("mart", "fact_portfolio_pnl", "daily_loss", "position_daily_pnl",
-                      count_rows(daily_loss_check(models["fact_portfolio_pnl"], limit))))
+        frames += [counted(layer, model, "unique", c, check_unique(models[model], c)) for c in unique]
+        nulls += [(layer, model, "not_null", c, int(observed[model][c])) for c in not_null]
+    orphans = orphan_positions(models["stg_positions"], models["stg_portfolios"])
+    losses = daily_loss_check(models["fact_portfolio_pnl"], limit)
+    frames += [
+        sources.sparkSession.createDataFrame(nulls, frames[0].schema),
+        counted("staging", "stg_positions", "relationships", "portfolio_id", orphans),
+        counted("mart", "fact_portfolio_pnl", "daily_loss", "position_daily_pnl", losses),
+    ]
     return _union(frames)

@@ -63,7 +63,7 @@ class ModelSet:
         benchmark_id: str = "BM_SP500",
         last_n: int = 5,
     ) -> None:
-        self.raw = dict(raw)
+        self.raw = raw
         self.as_of = as_of
         self.benchmark_id = benchmark_id
         self.last_n = last_n

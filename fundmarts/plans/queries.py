@@ -112,10 +112,7 @@ def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return QC.profile_tables(read_raw_tables(spark, source_dir))
 
 
-def quality_report(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Violation counts of all declared checks over sources, staging, intermediate models and marts."""
-    m = models_from(spark, source_dir, **options)
-    return QC.quality_report(m.raw, m)
+quality_report = R.quality_report
 
 
 # ---------------------------------------------------------------- analytics
@@ -356,7 +353,7 @@ def lp_report_restatements(spark: SparkSession, source_dir: str, sent_at: str =
     """Figures of the quarterly investor report that have changed since it was sent at ``sent_at``."""
     raw = read_raw_tables(spark, source_dir)
     known = F.col("loaded_at") <= F.lit(sent_at).cast("timestamp")
-    as_sent = raw | {t: raw[t].filter(known) for t in ("raw_cashflows", "raw_valuations")}
+    as_sent = {**raw, **{t: raw[t].filter(known) for t in ("raw_cashflows", "raw_valuations")}}
     sent, current = (
         M.lp_quarters(m["stg_cashflows"], m["stg_valuations"], m["stg_fund_structures"], m["stg_portfolios"])
         for m in (ModelSet(as_sent), ModelSet(raw))

@@ -3,7 +3,8 @@
 * :func:`load_csv` reads one raw CSV file with its declared schema and fails the
   job on any value that does not parse.
 * :func:`read_source` scans one raw table stored as Parquet with its declared
-  schema; Catalyst prunes columns and pushes filters into the scan.
+  schema; Catalyst prunes columns and pushes filters into the scan. A table that
+  lacks a declared column is an error.
 * :func:`publish_view` exposes a model to SQL readers by name.
 * :func:`write_table` replaces a table's contents.
 * :func:`write_models` writes a set of models so that readers never see a
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +30,42 @@ def table_path(location: str, table: str) -> str:
 
 
 def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Scan one raw table, stored as ``<location>/<table>.parquet``, with its declared schema."""
-    return spark.read.schema(raw_schema(table)).parquet(table_path(location, table))
+    """Scan one raw table, stored as ``<location>/<table>.parquet``, with its declared schema.
+
+    Spark would read a column that the file lacks as all NULL, which no check
+    on the data could tell from missing values, so it is refused here.
+    """
+    path = table_path(location, table)
+    missing = set(raw_schema(table).fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the declared columns {sorted(missing)}")
+    return spark.read.schema(raw_schema(table)).parquet(path)
+
+
+class RawTables(Mapping[str, DataFrame]):
+    """The raw tables in a folder. Each is opened when it is first asked for, so a query touches only those it reads."""
+
+    def __init__(self, spark: SparkSession, location: str, tables: Iterable[str] = RAW_TABLES) -> None:
+        self._spark, self._location, self._tables = spark, location, tuple(tables)
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            raise KeyError(table)
+        if table not in self._opened:
+            self._opened[table] = read_source(self._spark, self._location, table)
+        return self._opened[table]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
 
 
-def read_raw_tables(spark: SparkSession, location: str, tables: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
-    """Lazily scan the named raw tables (all ten by default)."""
-    return {t: read_source(spark, location, t) for t in tables}
+def read_raw_tables(spark: SparkSession, location: str, tables: Iterable[str] = RAW_TABLES) -> RawTables:
+    """The named raw tables (all ten by default)."""
+    return RawTables(spark, location, tables)
 
 
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmarts.operators.quality import source_freshness
+from fundmarts.plans import queries as Q
 from fundmarts.plans.refresh import load_raw_tables
 from fundmarts.sources.io import load_csv, read_model, read_source, write_models
 from fundmarts.sources.schemas import RAW_TABLES, raw_schema
@@ -78,3 +79,16 @@ def test_a_missing_column_stops_loading_before_anything_is_published(spark, tmp_
     with pytest.raises(ValueError, match="credit_rating"):
         load_raw_tables(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_a_missing_column_is_an_error_in_every_query_that_reads_the_table(spark, tmp_path):
+    source = data_dir("sf0.001")
+    read_source(spark, source, "raw_positions").drop("cost_basis").write.parquet(str(tmp_path / "raw_positions.parquet"))
+    for table in set(RAW_TABLES) - {"raw_positions"}:
+        read_source(spark, source, table).limit(5).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for query in (Q.stg_positions, Q.fact_portfolio_summary, Q.profile_tables, Q.merge_trade_updates):
+        if query is Q.merge_trade_updates:  # reads other tables only
+            assert query(spark, str(tmp_path)).count() > 0
+        else:
+            with pytest.raises(ValueError, match="cost_basis"):
+                query(spark, str(tmp_path))
