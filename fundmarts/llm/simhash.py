@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .texts import map_rows, written
+from .texts import map_rows, with_places, written
 
 HASHED_AT_ONCE = 1 << 16
 GROUP_SIZE = 1024  # members of one key that are compared in one piece of work, against as many others
@@ -123,6 +123,34 @@ def simhash_components(docs: DataFrame, shingle: int = 3, max_bits: int = 3) ->
     return fps.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
+def first_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of each group of near copies in ``docs`` (doc_id, text, ...): that with the smallest id, or any if none has one.
+
+    Rows are grouped as by :func:`simhash_components` and judged one by one, so
+    ids may be missing or repeated. Which rows stay is a bit for each row of a
+    file. These few bytes meet the documents, whose texts then need no shuffle
+    unless even the bits are too many to broadcast.
+    """
+    rows = with_places(docs)
+
+    def rows_of(columns):
+        fps = np.array([fingerprint(t, shingle) for t in columns["text"]], np.uint64)
+        return {n: columns[n] for n in ("file", "place", "doc_id")} | {"fp": fps.view(np.int64)}
+
+    own = rows.select("file", "place", F.col("doc.doc_id").cast("long").alias("doc_id"), "doc.text")
+    fps = written(map_rows(own, "file string, place long, doc_id long, fp long", rows_of), "fingerprints")
+    links = close_fingerprints(fps.select("fp").distinct().withColumn("id", F.col("fp")), max_bits)
+    named = fps.join(connected_components(links), F.col("fp") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fp"))
+    first = named.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "place")).alias("first"))
+    bits = first.select("first.file", (F.col("first.place") + 1).alias("n")).groupBy("file", F.bitmap_bucket_number("n").alias("part"))
+    bits = written(bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("bits")), "first-copies")
+
+    part, bit = F.bitmap_bucket_number(F.col("place") + 1), F.bitmap_bit_position(F.col("place") + 1)
+    kept = rows.withColumns({"part": part, "bit": bit}).join(bits, ["file", "part"])
+    stays = "shiftright(CAST(conv(hex(substring(bits, CAST(bit div 8 + 1 AS int), 1)), 16, 10) AS int), CAST(bit % 8 AS int)) % 2 = 1"
+    return kept.where(stays).select("doc.*")
+
+
 def fingerprint_text(fp: str = "fp"):
     """The fingerprint as 16 hexadecimal digits."""
     return F.lower(F.lpad(F.hex(fp), 16, "0"))

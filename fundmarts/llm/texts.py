@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import _parse_datatype_string
 
-from fundmarts.session import work_dir
+from fundmarts.session import scratch_dir, work_dir
 
 #: A word is a run of characters other than space, tab, line breaks, vertical tab and form feed.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Latin letters, for use inside a character class.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 
+#: Characters of the longest word that a Python worker remembers. A text without spaces is one word, however long.
+LONGEST_REMEMBERED = 64
+
 #: Texts handed to Python at once. A batch of table rows may hold very long texts.
 SLICE_ROWS = 256
 
@@ -75,16 +82,48 @@ def python_column(schema: str, values_of: Callable[..., Iterable]) -> Callable[.
     return F.arrow_udf(run, kind).asNondeterministic()
 
 
+_FOLDER: ContextVar[str | None] = ContextVar("folder of inner tables", default=None)
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder that all executors share and read it back.
 
     Later steps then read finished files: a lost executor repeats only its own
     tasks, and nothing upstream is computed twice.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, job)
+    folder = _FOLDER.get()
+    return stored(df, f"{folder}/{job}-{uuid.uuid4().hex}" if folder else work_dir(df.sparkSession, job))
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def inner_tables(spark: SparkSession, job: str) -> Iterator[None]:
+    """Tables that :func:`written` makes inside the block are removed when it ends; what is built on them must be stored by then."""
+    with scratch_dir(spark, job) as folder:
+        token = _FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _FOLDER.reset(token)
+
+
+def with_places(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``file`` and ``place`` of each row, by which rows with the same values are told apart.
+
+    Rows that don't come straight from stored files are stored first.
+    """
+    for rows in (docs, None):
+        rows = written(docs, "documents") if rows is None else rows
+        try:
+            at = rows.metadataColumn("_metadata")
+            return rows.select(F.struct("*").alias("doc"), at["file_path"].alias("file"), at["row_index"].alias("place"))
+        except AnalysisException:
+            continue
+    raise ValueError("stored rows have no places")
 
 
 def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
