@@ -26,7 +26,7 @@ from .texts import map_rows, written
 
 GRID_DIMS = 3  # dimensions that order the vectors; the grid has at most about (2 / eps + 2) ** GRID_DIMS cells
 BOX_DIMS = 16  # dimensions of the bounding boxes
-BLOCK_SIZE = 4096  # vectors
+BLOCK_BYTES = 1 << 23  # of the vectors in a block; larger blocks are sent to fewer others
 LEAF_SIZE = 512
 
 
@@ -114,30 +114,30 @@ class IntervalJoin:
         self.links += [(self.ids[left], p), (self.ids[right], q)]
 
 
-def _blocks(members: DataFrame, eps: float) -> DataFrame:
-    """``members`` with the number of their block: runs of cells in grid order, large cells cut by hash."""
+def _blocks(members: DataFrame, eps: float, size: int) -> DataFrame:
+    """``members`` with the number of their block: runs of cells in grid order of up to ``size`` vectors, large cells cut by hash."""
     cells = [F.floor(F.col("place")[i] / eps).cast("int") for i in range(GRID_DIMS)]
     members = members.withColumn("cell", F.array(*cells))
     runs, first, filled = [], 0, 0
     for row in members.groupBy("cell").count().orderBy("cell").collect():  # one row per grid cell
-        if filled and filled + row["count"] > BLOCK_SIZE:
+        if filled and filled + row["count"] > size:
             first, filled = first + 1, 0
-        parts = -(-row["count"] // BLOCK_SIZE)
+        parts = -(-row["count"] // size)
         runs.append((row["cell"], first, parts))
         first, filled = (first, filled + row["count"]) if parts == 1 else (first + parts, 0)
     runs = members.sparkSession.createDataFrame(runs, "cell array<int>, first int, parts int")
     return members.join(F.broadcast(runs), "cell").withColumn("block", F.col("first") + F.pmod(F.xxhash64("id"), "parts").cast("int"))
 
 
-def _block_pairs(members: DataFrame, eps: float) -> DataFrame:
-    """``a, b, block``: pairs of blocks whose boxes come within ``eps``, once for each block of the pair."""
-    edges = [f(F.col("place")[i]).alias(f"{n}{i}") for i in range(GRID_DIMS) for n, f in (("lo", F.min), ("hi", F.max))]
+def _block_pairs(members: DataFrame, eps: float, dims: int) -> DataFrame:
+    """``a, b, block``: pairs of blocks whose boxes in ``dims`` dimensions come within ``eps``, once for each block of the pair."""
+    edges = [f(F.col("place")[i]).alias(f"{n}{i}") for i in range(dims) for n, f in (("lo", F.min), ("hi", F.max))]
     boxes = written(members.groupBy("block").agg(*edges), "boxes")
     cell = lambda x: F.floor(x / eps).cast("int")
     left = boxes.select(F.struct("*").alias("p"), F.explode(F.sequence(cell(F.col("lo0")) - 1, cell(F.col("hi0")) + 1)).alias("cell"))
     right = boxes.select(F.struct("*").alias("q"), F.explode(F.sequence(cell(F.col("lo0")), cell(F.col("hi0")))).alias("cell"))
     gap = F.lit(0.0)
-    for i in range(GRID_DIMS):
+    for i in range(dims):
         side = F.greatest(F.lit(0.0), F.col(f"p.lo{i}") - F.col(f"q.hi{i}"), F.col(f"q.lo{i}") - F.col(f"p.hi{i}"))
         gap = gap + side * side
     pairs = left.join(right, "cell").where((F.col("p.block") <= F.col("q.block")) & (gap <= eps * eps))
@@ -187,7 +187,7 @@ def _linked_members(members: DataFrame, dims: int, cosine: float) -> DataFrame:
     axes = principal_axes(members, dims)
     eps = float(np.sqrt(2 - 2 * cosine)) + 1e-9
     place = lambda c: {k: c[k] for k in ("id", "weight", "unit")} | {"place": list(np.array(c["unit"]) @ axes)}
-    placed = _blocks(map_rows(members.select("id", "weight", "unit"), "id long, weight long, unit array<double>, place array<double>", place), eps)
+    placed = _blocks(map_rows(members.select("id", "weight", "unit"), "id long, weight long, unit array<double>, place array<double>", place), eps, max(LEAF_SIZE, BLOCK_BYTES // (8 * dims)))
     placed = written(placed.select("id", "weight", "unit", "place", "block"), "blocks")
 
     def join_blocks(table: pa.Table) -> pa.Table:
@@ -207,7 +207,7 @@ def _linked_members(members: DataFrame, dims: int, cosine: float) -> DataFrame:
             "n": pa.array(np.concatenate([work.counts[linked], np.zeros(len(nodes), np.int64)]), pa.int64()),
         })
 
-    pairs = written(_block_pairs(placed, eps), "block-pairs")
+    pairs = written(_block_pairs(placed, eps, axes.shape[1]), "block-pairs")
     found = placed.join(pairs, "block").groupBy("a", "b").applyInArrow(join_blocks, "a long, b long, n long")
     found = written(found, "links")
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
