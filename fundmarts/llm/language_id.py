@@ -9,18 +9,18 @@ away than nearly all of its own texts were, the match is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .texts import is_held_out, labelled_sample, map_rows
 
 BINS = 4096  # trigrams are hashed into so many places
-_NO_LETTERS = re.compile(r"[\W\d_]+")
-HAS_LETTER = re.compile(r"[^\W\d_]").search
+_NO_LETTERS = regex.compile(r"\P{L}+")  # numerals such as ½ or Ⅷ are no letters
+HAS_LETTER = regex.compile(r"\p{L}").search
 UNKNOWN = "und"
 
 
@@ -59,12 +59,11 @@ def _clusters(x: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.n
     return centroids, (x @ centroids.T).argmax(axis=1)
 
 
-def train(texts: list[str], langs: list[str], clusters: int = 3) -> LanguageModel | None:
-    """A model of the languages in ``langs``, or None without any text."""
-    if not texts:
+def train(counts: np.ndarray, langs: list[str], clusters: int = 3) -> LanguageModel | None:
+    """A model of the languages in ``langs`` from the trigram counts of a text in each, or None without any text."""
+    if not langs:
         return None
-    counts = np.stack([trigram_counts(t) for t in texts])
-    rarity = (np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
+    rarity = (np.log((1 + len(langs)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     x = _scaled(np.log1p(counts) * rarity)
     names, parts, least = [], [], []
     for lang in sorted(set(langs)):
@@ -80,12 +79,26 @@ def train(texts: list[str], langs: list[str], clusters: int = 3) -> LanguageMode
 def fit_languages(docs: DataFrame, per_language: int = 1000, clusters: int = 3) -> LanguageModel | None:
     """Train on a bounded sample: about ``per_language`` documents of each language, none of them held out.
 
-    Rows without an id, a language or a letter in their text teach nothing.
+    Rows without an id, a language or a letter in their text teach nothing. The
+    driver gets the trigram counts of the sample, not its texts.
     """
     rows = docs.select("doc_id", "text", "lang").where(~is_held_out(F.col("doc_id")) & F.col("text").isNotNull())
-    sample = sorted((r["doc_id"], r["lang"], r["text"]) for r in labelled_sample(rows, "lang", per_language).collect())
-    sample = [r for r in sample if HAS_LETTER(r[2])]
-    return train([t for _, _, t in sample], [lang for _, lang, _ in sample], clusters)
+
+    def rows_of(columns):
+        out = {"lang": [], "bins": [], "counts": []}
+        for text, lang in zip(columns["text"], columns["lang"]):
+            if HAS_LETTER(text):
+                counts = trigram_counts(text)
+                for name, value in zip(out, (lang, bins := np.flatnonzero(counts), counts[bins])):
+                    out[name].append(value)
+        return out
+
+    sample = map_rows(labelled_sample(rows, "lang", per_language).select("text", "lang"), "lang string, bins array<int>, counts array<float>", rows_of)
+    sample = sorted(map(tuple, sample.collect()))
+    counts = np.zeros((len(sample), BINS), np.float32)
+    for own, (_, bins, found) in zip(counts, sample):
+        own[bins] = found
+    return train(counts, [lang for lang, _, _ in sample], clusters)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
