@@ -10,19 +10,18 @@ made a document toxic.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .texts import is_held_out, labelled_sample, python_column
+from .texts import LONGEST_REMEMBERED, is_held_out, labelled_sample, map_rows, python_column, written
 
 SENTENCES = re.compile(r"[^.!?\n]+").finditer
 WORDS = re.compile(r"\w+").findall
 PARTS = range(4, 9)  # lengths of the word starts and ends that are features, with their mark
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000  # per Python worker, about 40 MB
 
 
 def word_features(word: str) -> set[str]:
@@ -42,9 +41,11 @@ class SentenceModel(dict):
         return SentenceModel, (self.weights, self.bias)
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = evidence = sum(self.weights.get(f, 0.0) for f in word_features(word))
+        evidence = sum(self.weights.get(f, 0.0) for f in word_features(word))
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = evidence
         return evidence
 
     def sentences(self, text: str) -> list[tuple[int, int, float]]:
@@ -75,71 +76,73 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(texts: list[str], toxic: list[int], steps: int = 300, max_features: int = 5000) -> SentenceModel:
-    """Fit sentence weights to document labels.
+def sentence_features(text: str, column: dict[str, int]) -> list[list[int]]:
+    """The numbers in ``column`` of each sentence's features, once for each word that has them; sentences without any are left out."""
+    found = ([column[f] for w in set(WORDS(s[0])) for f in word_features(w) if f in column] for s in SENTENCES(_lower(text)))
+    return [held for held in found if held]
 
-    Features are words, word starts and word ends that toxic documents hold at least five
-    times as often as others do, in one toxic document of 150 and three in all.
-    Sentences without any carry no evidence.
-    """
-    holding = {0: Counter(), 1: Counter()}
-    features_of: dict[str, set[str]] = {}
-    for text, y in zip(texts, toxic):
-        words = set(WORDS(_lower(text)))
-        holding[y].update(words)
-    # A word no toxic document holds can't bring in a feature, but it counts against those it shares.
-    sizes = {y: max(1, sum(1 for t in toxic if t == y)) for y in (0, 1)}
-    parts = {0: Counter(), 1: Counter()}
-    for w in holding[1]:
-        features_of[w] = word_features(w)
-        for f in features_of[w]:
-            parts[1][f] += holding[1][w]
-    known = {f for f, n in parts[1].items() if n >= max(3, sizes[1] / 150)}
-    for w, n in holding[0].items():
-        for f in word_features(w) & known:
-            parts[0][f] += n
-    odds = {f: (parts[1][f] / sizes[1]) / ((parts[0][f] + 1) / sizes[0]) for f in known}
-    chosen = sorted((f for f in known if odds[f] >= 5), key=lambda f: (-parts[1][f], f))[:max_features]
-    if not chosen:
+
+def fit_weights(features: list[str], documents: list[list[list[int]]], toxic: list[int], steps: int = 300) -> SentenceModel:
+    """Fit sentence weights to the labels of documents, each given by its :func:`sentence_features`."""
+    sentences = [(d, held) for d, document in enumerate(documents) for held in document]
+    if not sentences:
         return SentenceModel({}, 0.0)
-    column = {f: n for n, f in enumerate(chosen)}
-
-    rows, columns, document = [], [], []  # one row per sentence with features
-    for d, text in enumerate(texts):
-        for s in SENTENCES(_lower(text)):
-            held = [column[f] for w in set(WORDS(s[0])) if w in features_of for f in features_of[w] if f in column]
-            if held:
-                rows += [len(document)] * len(held)
-                columns += held
-                document.append(d)
-    rows, columns, document = np.array(rows), np.array(columns), np.array(document)
+    rows = np.repeat(np.arange(len(sentences)), [len(held) for _, held in sentences])
+    columns = np.concatenate([held for _, held in sentences])
+    document = np.array([d for d, _ in sentences])
     y = np.array(toxic, float)[document]
-    weights, bias = np.zeros(len(chosen)), -2.0
-    squares, bias_square = np.full(len(chosen), 1e-6), 1e-6
+    weights, bias = np.zeros(len(features)), -2.0
+    squares, bias_square = np.full(len(features), 1e-6), 1e-6
     for _ in range(steps):
         p = _sigmoid(bias + np.bincount(rows, weights[columns], len(document)))
-        none = np.exp(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-12)), len(texts)))[document]
+        none = np.exp(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-12)), len(documents)))[document]
         # Slope of the documents' log-likelihood along each sentence's logit.
         slope = np.where(y > 0, p * none / np.maximum(1 - none, 1e-12), -p)
-        g = np.bincount(columns, slope[rows], len(chosen)) - 1e-2 * weights
+        g = np.bincount(columns, slope[rows], len(features)) - 1e-2 * weights
         squares += g * g
         weights += 0.3 * g / np.sqrt(squares)
         bias_square += slope.sum() ** 2
         bias += 0.3 * slope.sum() / np.sqrt(bias_square)
-    return SentenceModel({f: float(w) for f, w in zip(chosen, weights) if abs(w) > 1e-3}, float(bias))
+    return SentenceModel({f: float(w) for f, w in zip(features, weights) if abs(w) > 1e-3}, float(bias))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> SentenceModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000, max_features: int = 5000) -> SentenceModel:
     """Train on a bounded sample: about ``per_label`` documents of each label, none of them held out.
 
+    Features are words, word starts and word ends that toxic documents hold at
+    least five times as often as others do, one for every 150 toxic documents and
+    three in all; of more than ``max_features``, those that toxic documents hold most often.
+    They are counted and looked up in tasks, so no text reaches the driver.
+
     Rows without an id, a text or a toxic label teach nothing. Of several
     labels for one id the largest counts.
     """
     known = labels.where(~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = F.broadcast(labelled_sample(known, "toxic", per_label))  # bounded by per_label
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").where(F.col("text").isNotNull())
-    sample = sorted((r["doc_id"], r["text"], int(r["toxic"] > 0)) for r in rows.collect())
-    return train([t for _, t, _ in sample], [y for _, _, y in sample])
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").where("text IS NOT NULL")
+    sample = written(rows.select("doc_id", "text", (F.col("toxic") > 0).cast("int").alias("toxic")), "labelled-sample")
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+
+    def words_of(columns):
+        return {"toxic": columns["toxic"], "words": [list(set(WORDS(_lower(t)))) for t in columns["text"]]}
+
+    words = map_rows(sample.select("text", "toxic"), "toxic int, words array<string>", words_of).select("toxic", F.explode("words").alias("word"))
+    both = [F.count_if(F.col("toxic") == y).alias(name) for y, name in ((1, "toxic"), (0, "clean"))]
+    word = F.concat(F.lit("<"), "word", F.lit(">"))
+    parts = F.array_distinct(F.array(word, *(f(word, F.lit(n)) for n in PARTS for f in (F.left, F.right))))  # as word_features
+    counts = words.groupBy("word").agg(*both).select(F.explode(parts).alias("feature"), "toxic", "clean").groupBy("feature")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic >= 3")
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    telling = counts.where((F.col("toxic") >= n_toxic / 150) & (F.col("toxic") / max(1, n_toxic) >= 5 * (F.col("clean") + 1) / max(1, n_clean)))
+    features = [r["feature"] for r in telling.orderBy(F.desc("toxic"), "feature").limit(max_features).collect()]
+    column = {f: n for n, f in enumerate(features)}
+
+    def looked_up(columns):
+        return {n: columns[n] for n in ("doc_id", "toxic")} | {"held": [sentence_features(t, column) for t in columns["text"]]}
+
+    kind = sample.schema["doc_id"].dataType.simpleString()
+    documents = sorted(map(tuple, map_rows(sample, f"doc_id {kind}, toxic int, held array<array<int>>", looked_up).collect()))
+    return fit_weights(features, [held for _, _, held in documents], [toxic for _, toxic, _ in documents])
 
 
 def toxicity_of(model: SentenceModel) -> Callable[[str], Column]:
