@@ -4,7 +4,7 @@ Only the number of pieces of each length matters for packing, and there are no
 more lengths than tokens in a sequence. So the plan is made from the histogram
 of lengths alone: patterns of two or three lengths that fill a sequence exactly
 are given repeat counts by non-negative least squares, the counts are rounded
-down, and what is left is packed best fit first. The plan is as small for a
+down with a reserve, and what is left is packed best fit first. The plan is as small for a
 billion documents as for a thousand; each piece then finds its place from its
 rank among the pieces of its length.
 """
@@ -27,6 +27,7 @@ from .texts import map_tasks, written
 #: How a text is split before its parts are encoded.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+RESERVE = 0.1  # share of the fitted patterns whose pieces are packed with the rest
 
 
 @lru_cache(maxsize=2)
@@ -73,10 +74,16 @@ Pattern = tuple[tuple[int, ...], int]  # lengths side by side, and how many sequ
 
 
 def fitted_patterns(counts: np.ndarray, rounds: int = 400) -> list[Pattern]:
-    """Exactly filling patterns of two or three lengths, with repeats fitted to ``counts`` (by length)."""
+    """Exactly filling patterns of two or three lengths, with repeats fitted to ``counts`` (by length).
+
+    A share of the fitted repeats is left out. The lengths that no pattern
+    could use fill sequences better in company of those pieces.
+    """
     full = len(counts) - 1
     shapes = {(a, full - a) for a in range(full // 2, full)}
-    for a in range(1, full - 1):
+    # Where pieces over half a sequence need as many sequences as all pieces fill, each short piece has to go with one of them.
+    in_threes = counts[full // 2 + 1 :].sum() < 0.98 * (counts @ np.arange(full + 1)) / full
+    for a in range(1, full - 1) if in_threes else ():
         for share in (0.5, 0.6, 0.75):
             b = min(full - a - 1, round((full - a) * share))
             shapes.add(tuple(sorted((a, b, full - a - b), reverse=True)))
@@ -92,7 +99,7 @@ def fitted_patterns(counts: np.ndarray, rounds: int = 400) -> list[Pattern]:
         repeats *= target / np.maximum(np.bincount(rows, made[lengths], len(shapes)), 1e-12)
     left, plan = counts.copy(), []
     for i in np.argsort(-repeats, kind="stable"):
-        times = int(min([repeats[i], *(left[n] // k for n, k in Counter(shapes[i]).items())]))
+        times = int(min([repeats[i] * (1 - RESERVE), *(left[n] // k for n, k in Counter(shapes[i]).items())]))
         if times:
             np.subtract.at(left, list(shapes[i]), times)
             plan.append((shapes[i], times))
@@ -123,15 +130,11 @@ def best_fit(counts: np.ndarray) -> list[Pattern]:
 
 
 def packing_plan(counts: np.ndarray) -> list[Pattern]:
-    """Patterns that hold exactly ``counts`` pieces of each length (place 0 is unused).
-
-    Fitted patterns suit most histograms. Where long pieces outnumber the short
-    ones that fit beside them, best fit alone can need fewer sequences; then it is used.
-    """
+    """Patterns that hold exactly ``counts`` pieces of each length (place 0 is unused)."""
     plan, left = fitted_patterns(counts), counts.copy()
     for shape, times in plan:
         np.subtract.at(left, list(shape), times)
-    return min(plan + best_fit(left), best_fit(counts), key=lambda p: sum(times for _, times in p))
+    return plan + best_fit(left)
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, length: int = 1024, closing_id: int = 2, keep_ids: bool = False) -> DataFrame:
