@@ -18,10 +18,10 @@ from heapq import heapify, heappop, heappush
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import LETTERS, map_rows
+from .texts import LETTERS, LONGEST_REMEMBERED, map_rows
 
 SPACE = "▁"  # stands for a space inside pieces
-REMEMBERED_WORDS = 1_000_000  # per Python worker, about 130 MB
+REMEMBERED_WORDS = 1_000_000  # per Python worker, about 130 MB; long words are not remembered
 
 
 class PairMerger(dict):
@@ -42,9 +42,11 @@ class PairMerger(dict):
         self.units = re.compile(f"{signs}| +|\n").findall
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= self.remembered:
-            self.clear()
-        self[word] = count = self.merge(word.replace(" ", SPACE))
+        count = self.merge(word.replace(" ", SPACE))
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= self.remembered:
+                self.clear()
+            self[word] = count
         return count
 
     def merge(self, word: str) -> int:
