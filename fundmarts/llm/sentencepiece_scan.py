@@ -18,6 +18,7 @@ text comes back as it was.
 
 from __future__ import annotations
 
+import math
 import re
 from functools import lru_cache, reduce
 
@@ -27,13 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import LETTERS, map_rows, map_tasks, written
+from .texts import LETTERS, LONGEST_REMEMBERED, map_rows, map_tasks, written
 
 SPACE = "▁"  # stands for a space inside pieces
 CHUNK_CHARS = 1 << 15
 RUN_CHUNKS = 64  # neighbouring chunks whose matrices are combined in one piece of work
 REMEMBERED_WORDS = 500_000
 NEVER = -np.inf
+RANK_SHIFT = 300
 
 
 def swapped(text: str) -> str:
@@ -101,9 +103,11 @@ class PieceModel(dict):
         return np.array(ids[::-1], np.int32).tobytes(), total
 
     def __missing__(self, word: str) -> tuple[bytes, float]:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = found = self.pieces(word)
+        found = self.pieces(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
     def split(self, text: str, size: int) -> tuple[int, int]:
@@ -158,16 +162,31 @@ def marked(text: str | None) -> str:
     return swapped(f" {text}") if text else ""
 
 
+def rank_score(score: float) -> float:
+    """The log-probability, up to a constant, of a piece with the rank ``-score`` among all merges.
+
+    Pieces merged first are the most frequent ones, and frequencies fall with
+    the rank as they do for words (Zipf's law, shifted for the first ranks).
+    Rounded to binary fractions, so that sums are exact in any order.
+    """
+    return -round(1024 * math.log(RANK_SHIFT - score)) / 1024
+
+
 @lru_cache(maxsize=2)
 def piece_model(model_file: str) -> PieceModel:
-    """Pieces and scores of a sentencepiece model with byte fallback, one per Python worker."""
+    """Pieces and scores of a sentencepiece model with byte fallback, one per Python worker.
+
+    The scores of a unigram model are used as they are. Those of a byte-pair
+    model only number its pieces from the first merge on, and their sums mean nothing; see :func:`rank_score`.
+    """
     from sentencepiece import sentencepiece_model_pb2 as messages
 
     model = messages.ModelProto()
     with open(model_file, "rb") as f:
         model.ParseFromString(f.read())
     kinds = messages.ModelProto.SentencePiece
-    pieces = [(p.piece, p.score if p.type == kinds.NORMAL else None) for p in model.pieces]
+    score = rank_score if model.trainer_spec.model_type == messages.TrainerSpec.BPE else float
+    pieces = [(p.piece, score(p.score) if p.type == kinds.NORMAL else None) for p in model.pieces]
     fallback = {int(p.piece[3:5], 16): n for n, p in enumerate(model.pieces) if p.type == kinds.BYTE}
     return PieceModel(pieces, fallback)
 
