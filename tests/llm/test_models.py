@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 import numpy as np
 
 import corpus_pipeline
+from fundmarts import session
 from fundmarts.llm import language_id, packing, queries, toxicity, url_filter
+from fundmarts.llm.texts import written
 
 from ..conftest import data_dir
 
@@ -21,10 +23,13 @@ def test_toxicity_finds_held_out_toxic_documents(spark):
     assert sum(toxic) > 0.8 * len(toxic) and sum(clean) < 0.03 * len(clean)
 
 
-def test_offending_sentences_are_located():
+def test_offending_sentences_are_located(spark):
     """The insults are made up for the test."""
-    clean = [f"A plain line number {n}. Another calm one follows." for n in range(40)]
-    model = toxicity.train([*clean, *(f"{t} You grubface {n}." for n, t in enumerate(clean))], [0] * 40 + [1] * 40)
+    clean = [f"A plain line number {n}. Another calm one follows." for n in range(60)]
+    texts = [*clean, *(f"{t} You grubface {n}." for n, t in enumerate(clean)), None, ""]
+    docs = spark.createDataFrame([(*r, 7) for r in enumerate(texts)], "doc_id long, text string, toxic int")
+    labels = spark.createDataFrame([(n, int(n >= 60)) for n in range(len(texts))] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
     text = "All is calm. What a grubface! All is calm."
     score, found = model.score(text)
     assert score > 0.7 and [text[a : a + n].strip() for a, n, p in found if p >= 0.5] == ["What a grubface"]
@@ -39,9 +44,25 @@ def test_languages_of_held_out_documents(spark):
 
 
 def test_texts_without_letters_and_empty_models_are_undetermined(spark):
-    docs = spark.createDataFrame([(1, None, "en"), (2, "12 !?", "en"), (3, "words", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, None, "en"), (2, "12 !?", "en"), (3, "words", None), (4, "½ ²", "en"), (5, "Ⅷ", "en")], "doc_id long, text string, lang string")
     got = language_id.predict_languages(docs, language_id.fit_languages(docs.where("lang IS NULL")))
     assert {r.lang_pred for r in got.collect()} == {"und"}
+    known = [(n, f"{word} {n}", lang) for n in range(60) for word, lang in (("hello there", "en"), ("guten Morgen", "de"))]
+    model = language_id.fit_languages(spark.createDataFrame([(*r[:2], r[2]) for r in known], docs.schema))
+    found = {r.doc_id: r.lang_pred for r in language_id.predict_languages(docs.withColumn("score", docs.doc_id), model).collect()}
+    assert found.pop(3) in ("en", "de") and set(found.values()) == {"und"}
+
+
+def test_models_of_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
+    assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).isEmpty()
+    assert language_id.predict_languages(docs, language_id.fit_languages(docs)).isEmpty()
+    pages = spark.createDataFrame([], "page_id long, url string, bad int")
+    assert url_filter.judge_urls(pages, queries.URL_RULES).isEmpty()
+    for name, stage in corpus_pipeline.STAGES:
+        source = data_dir("sf0.001")
+        assert stage(spark, spark.read.parquet(source + "/documents.parquet").limit(0), source).isEmpty(), name
 
 
 def test_rules_and_reputation_decide(spark):
@@ -74,7 +95,7 @@ def test_pipeline_runs_on_dirty_tables(spark):
     docs = spark.read.parquet(data_dir("odd") + "/documents.parquet")
     ids = {r.doc_id for r in docs.select("doc_id").collect()}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = corpus_pipeline.written(stage(spark, docs, data_dir("odd")), name)
+        kept = written(stage(spark, docs, data_dir("odd")), name)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
         docs = kept
     packed = corpus_pipeline.pack_sequences(spark, docs, data_dir("odd"))
@@ -104,3 +125,18 @@ def test_near_copies_are_judged_by_row(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (7, b), (8, c), (8, d), (None, e), (9, None)], key=str)
+
+
+def test_the_pipeline_leaves_only_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_dir", lambda spark: str(tmp_path))
+    packed = corpus_pipeline.run(spark, data_dir("odd"))
+    left = {str(p.parent) for p in tmp_path.rglob("*.parquet")}
+    assert packed.count() > 0 and len(left) == 1 and left == {f.removeprefix("file:").removeprefix("//").rpartition("/")[0] for f in packed.inputFiles()}
+
+
+def test_stored_and_made_up_rows_lose_the_same_near_copies(spark):
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
+    groups = {r.component_id for r in queries.near_duplicate_documents(spark, data_dir("sf0.01")).collect()}
+    for rows in (docs, docs.repartition(7, "lang")):
+        kept = corpus_pipeline.drop_near_copies(spark, rows, "")
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(groups)

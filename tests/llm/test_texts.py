@@ -10,7 +10,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fundmarts.llm import packing, quality_rules, sentencepiece_scan, token_counts
+from fundmarts.llm import packing, quality_rules, sentencepiece_scan, token_counts, toxicity
+from fundmarts.llm.texts import LONGEST_REMEMBERED
 
 from ..conftest import data_dir
 
@@ -131,3 +132,32 @@ def test_empty_tables_give_empty_results(texts):
         sentencepiece_scan.encode_texts(none, MODEL), packing.pack_documents(none, RANKS),
     ]
     assert [r.count() for r in results] == [0] * 4
+
+
+def test_long_words_are_not_remembered():
+    """A text without spaces is a single word, and a worker meets many of them."""
+    text, short = "日本語" * 2000, "the end"
+    merger = token_counts.piece_merger(MODEL)
+    pieces = sentencepiece_scan.piece_model(MODEL)
+    evidence = toxicity.SentenceModel({"<end>": 1.0}, 0.0)
+    for model, use in ((merger, merger.count), (pieces, lambda t: pieces.encode(sentencepiece_scan.marked(t))), (evidence, evidence.score)):
+        use(text), use(short)
+        assert model and max(map(len, model)) <= LONGEST_REMEMBERED
+
+
+def test_prose_is_cut_as_the_byte_pair_library_cuts_it():
+    from sentencepiece import SentencePieceProcessor
+
+    text = "International organizations understand unbelievable responsibilities. The quick brown fox jumps over the lazy dog."
+    model = sentencepiece_scan.piece_model(MODEL)
+    assert np.frombuffer(model.encode(sentencepiece_scan.marked(text)), "<i4").tolist() == SentencePieceProcessor(model_file=MODEL).encode(text)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_fitted_patterns_need_no_more_sequences_than_best_fit(spark, tables):
+    packed = packing.pack_documents(spark.read.parquet(f"{data_dir(tables)}/documents.parquet"), RANKS)
+    counts = np.zeros(1025, np.int64)
+    for r in packed.groupBy("length").count().collect():
+        counts[r["length"]] = r["count"]
+    assert packing.fitted_patterns(counts)
+    assert packed.select("sequence_id").distinct().count() <= sum(times for _, times in packing.best_fit(counts))
