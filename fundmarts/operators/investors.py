@@ -185,3 +185,76 @@ def lp_report_restatements(sent: DataFrame, current: DataFrame, sent_on: Column)
         .filter(~F.col("sent_value").eqNullSafe(F.col("current_value")))
         .withColumn("change", (F.col("current_value") - F.col("sent_value")).cast("decimal(29,2)"))
     )
+
+
+def investor_statements(fund_navs: DataFrame, cashflows: DataFrame) -> DataFrame:
+    """Capital account of every investor per fund and quarter-end: opening value, flows, change in value and closing value.
+
+    ``fund_navs`` has a fund's NAV on each of its quarter-ends. An investor owns
+    the share of it that their calls so far are of all calls. Their statements begin
+    with the quarter of their first cashflow of any type; a NULL investor is one
+    of their own.
+    """
+    kinds = {"called": "capital_call", "distributed": "distribution", "fees": "management_fee"}
+    quarter_ends = fund_navs.groupBy("fund_id").agg(F.array_sort(F.collect_set("as_of_date")).alias("ends"))  # one date a quarter
+    dated = cashflows.filter(F.col("cashflow_date").isNotNull()).join(quarter_ends, "fund_id")
+    quarter = F.get(F.filter("ends", lambda end: end >= F.col("cashflow_date")), F.lit(0))
+    account = ["fund_id", "investor_id"]
+    flows = (
+        dated.groupBy(*account, quarter.alias("as_of_date"))
+        .agg(*[F.coalesce(F.sum(_size_of(kind)), F.lit(0)).cast("decimal(28,2)").alias(name) for name, kind in kinds.items()])
+        .filter(F.col("as_of_date").isNotNull())
+    )
+    since = flows.groupBy(*account).agg(F.min("as_of_date").alias("first_end")).join(quarter_ends, "fund_id")
+    nothing = [F.lit(0).cast("decimal(28,2)").alias(name) for name in kinds]
+    quiet = since.select(*account, F.explode(F.filter("ends", lambda end: end >= F.col("first_end"))).alias("as_of_date"), *nothing)
+    quarters = flows.unionByName(quiet).groupBy(*account, "as_of_date").agg(*[F.sum(name).cast("decimal(28,2)").alias(name) for name in kinds])
+
+    history = Window.partitionBy(*account).orderBy("as_of_date")
+    invested = quarters.withColumn("invested", F.sum("called").over(history))
+    funds = invested.groupBy("fund_id", "as_of_date").agg(F.sum("invested").alias("fund_invested")).join(fund_navs, ["fund_id", "as_of_date"])
+    owned = invested.join(funds.select("fund_id", "as_of_date", "fund_invested", "fund_nav"), ["fund_id", "as_of_date"])
+    share = F.when(F.col("fund_invested") != 0, as_double("invested") / as_double("fund_invested"))
+    valued = owned.withColumn("ownership", share).withColumn("closing_nav", as_double("fund_nav") * F.col("ownership"))
+    opening = F.when(F.row_number().over(history) == 1, F.lit(0.0)).otherwise(F.lag("closing_nav").over(history))
+    return valued.withColumn("opening_nav", opening).select(
+        "investor_id", "fund_id", "as_of_date", "opening_nav", *kinds,
+        (F.col("closing_nav") - F.col("opening_nav") - as_double("called") + as_double("distributed")).alias("value_change"),
+        "closing_nav", "ownership",
+    )
+
+
+def fund_carry_accrual(fund_navs: DataFrame, funds: DataFrame, cashflows: DataFrame) -> DataFrame:
+    """Carried interest accrued per fund and quarter-end above a hurdle that compounds daily on what investors have paid in.
+
+    Investors are owed their calls with the hurdle return, less distributions;
+    what is distributed beyond that is excess, and the debt never falls below
+    zero. In amounts discounted by the hurdle the debt is a running sum that
+    restarts at its lowest point, so it needs no step-by-step loop. There is no catch-up.
+    """
+    amounts = {"calls": "capital_call", "distributions": "distribution"}
+    flows = cashflows.filter(F.col("cashflow_date").isNotNull()).groupBy("fund_id", F.col("cashflow_date").alias("day")).agg(
+        *[F.coalesce(as_double(F.sum(_size_of(kind))), F.lit(0.0)).alias(name) for name, kind in amounts.items()]
+    )
+    ends = fund_navs.select("fund_id", F.col("as_of_date").alias("day"), *[F.lit(0.0).alias(name) for name in amounts])
+    days = flows.unionByName(ends).groupBy("fund_id", "day").agg(*[F.sum(name).alias(name) for name in amounts])
+
+    terms = funds.select("fund_id", as_double("hurdle_rate").alias("hurdle"), as_double("carry_rate").alias("carry"))
+    growth = F.pow(F.col("hurdle") + 1, F.datediff("day", F.lit("2020-01-01").cast("date")) / 365)
+    so_far = Window.partitionBy("fund_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_day = Window.partitionBy("fund_id").orderBy("day")
+    owed = (
+        days.join(terms, "fund_id")
+        .withColumn("growth", growth)
+        .withColumn("net", F.sum((F.col("calls") - F.col("distributions")) / F.col("growth")).over(so_far))
+        .withColumn("lowest", F.least(F.lit(0.0), F.min("net").over(so_far)))
+        .withColumn("excess", (F.lag("lowest", 1, 0.0).over(by_day) - F.col("lowest")) * F.col("growth"))
+        .withColumn("hurdle_balance", (F.col("net") - F.col("lowest")) * F.col("growth"))
+        .withColumn("excess_distributed", F.sum("excess").over(so_far))
+    )
+    above = F.greatest(F.lit(0.0), as_double("fund_nav") - F.col("hurdle_balance"))
+    due = F.when(F.col("fund_nav").isNotNull(), F.col("carry") * (F.col("excess_distributed") + above))
+    return fund_navs.join(owed.withColumnRenamed("day", "as_of_date"), ["fund_id", "as_of_date"]).select(
+        "fund_id", "as_of_date", "fund_nav", "hurdle_balance", "excess_distributed",
+        F.when(F.col("hurdle").isNull(), F.lit(0.0)).otherwise(due).alias("accrued_carry"),
+    )

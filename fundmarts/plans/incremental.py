@@ -8,6 +8,7 @@ all others keep their stored rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +23,9 @@ _DELIVERED = ("raw_trades", "raw_positions")
 _TABLES = (*_DELIVERED, "raw_instruments", "raw_portfolios", "raw_dates")
 
 
-def _pnl_of(raw: dict[str, DataFrame], keep) -> DataFrame:
+def _pnl_of(raw: Mapping[str, DataFrame], keep) -> DataFrame:
     """Portfolio PnL from the trades and positions that ``keep`` lets through."""
-    return ModelSet(raw | {t: keep(raw[t]) for t in _DELIVERED})["fact_portfolio_pnl"]
+    return ModelSet({**raw, **{t: keep(raw[t]) for t in _DELIVERED}})["fact_portfolio_pnl"]
 
 
 def _at(micros: int) -> Column:

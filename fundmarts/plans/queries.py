@@ -7,6 +7,7 @@ scheduler or notebook calls; the logic lives in :mod:`fundmarts.operators`.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -349,6 +350,17 @@ def fund_cashflow_forecast(spark: SparkSession, source_dir: str, as_of: str = "2
     return INV.fund_cashflow_forecast(_current_cashflows(spark, source_dir), as_of)
 
 
+def investor_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly capital account statement of every investor in every fund."""
+    return INV.investor_statements(asof_fund_nav(spark, source_dir), _current_cashflows(spark, source_dir))
+
+
+def fund_carry_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carried interest accrued per fund and quarter-end above a compounding hurdle."""
+    funds = models_from(spark, source_dir)["stg_fund_structures"]
+    return INV.fund_carry_accrual(asof_fund_nav(spark, source_dir), funds, _current_cashflows(spark, source_dir))
+
+
 def lp_report_restatements(spark: SparkSession, source_dir: str, sent_at: str = "2024-08-15T00:00:00+00:00") -> DataFrame:
     """Figures of the quarterly investor report that have changed since it was sent at ``sent_at``."""
     raw = read_raw_tables(spark, source_dir)
@@ -358,4 +370,5 @@ def lp_report_restatements(spark: SparkSession, source_dir: str, sent_at: str =
         M.lp_quarters(m["stg_cashflows"], m["stg_valuations"], m["stg_fund_structures"], m["stg_portfolios"])
         for m in (ModelSet(as_sent), ModelSet(raw))
     )
-    return INV.lp_report_restatements(sent, current, F.lit(sent_at[:10]).cast("date"))
+    sent_day = dt.datetime.fromisoformat(sent_at).astimezone(dt.timezone.utc).date()
+    return INV.lp_report_restatements(sent, current, F.lit(sent_day))

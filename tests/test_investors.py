@@ -18,6 +18,8 @@ from fundmarts.sources.io import table_path
 from fundmarts.sources.merge import VersionedTable
 from fundmarts.sources.schemas import raw_schema
 
+from .conftest import data_dir
+
 D = dt.date
 
 
@@ -120,3 +122,64 @@ def test_failed_refresh_leaves_the_stored_pnl(spark, odd, tmp_path, monkeypatch)
     assert VersionedTable(spark, target).read().count() > 0
     monkeypatch.undo()
     assert _same_rows(Q.incremental_pnl_refresh(spark, odd, target), Q.fact_portfolio_pnl(spark, odd))
+
+
+def _carry(nav, terms, flows, end):
+    """Balance, excess and carry of one fund, day by day of its flows."""
+    if terms.hurdle_rate is None:
+        return None, None, 0.0
+    balance = excess = 0.0
+    before, by_day = None, {}
+    for r in flows:
+        by_day.setdefault(r.cashflow_date, []).append(r)
+    for day in [*sorted(d for d in by_day if d <= end), end]:
+        balance *= (1 + float(terms.hurdle_rate)) ** ((day - (before or day)).days / 365)
+        rows = by_day.pop(day, [])
+        balance += sum(abs(float(r.amount or 0)) for r in rows if r.cashflow_type == "capital_call")
+        paid = sum(abs(float(r.amount or 0)) for r in rows if r.cashflow_type == "distribution")
+        excess += max(0.0, paid - balance)
+        balance, before = max(0.0, balance - paid), day
+    if terms.carry_rate is None or nav is None:
+        return balance, excess, None
+    return balance, excess, float(terms.carry_rate) * (excess + max(0.0, float(nav) - balance))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_carry_equals_a_day_by_day_account(spark, tables):
+    source = data_dir(tables)
+    funds = {r.fund_id: r for r in Q.stg_fund_structures(spark, source).collect()}
+    flows = [r for r in INV.current_cashflows(spark.read.parquet(f"{source}/raw_cashflows.parquet")).collect() if r.cashflow_date]
+    expected = {
+        (r.fund_id, r.as_of_date): _carry(r.fund_nav, funds[r.fund_id], [f for f in flows if f.fund_id == r.fund_id], r.as_of_date)
+        for r in Q.asof_fund_nav(spark, source).collect() if r.fund_id in funds
+    }
+    rows = Q.fund_carry_accrual(spark, source).collect()
+    assert len(rows) == len(expected) > 0
+    for r in rows:
+        for got, want in zip((r.hurdle_balance, r.excess_distributed, r.accrued_carry), expected[r.fund_id, r.as_of_date]):
+            assert got == want if want is None else got == pytest.approx(want, rel=1e-9, abs=1e-4)
+
+
+def test_excess_begins_where_the_hurdle_is_met(spark):
+    """A call of 100 grows by 10 % in a year; 150 paid back is 40 too much, and the next call starts anew."""
+    flows = cashflows(spark, [
+        ("a", "F", "P", D(2021, 1, 1), "capital_call", -100), ("b", "F", "P", D(2022, 1, 1), "distribution", 150),
+        ("c", "F", "P", D(2022, 1, 1), "Distribution", 999), ("d", "F", "P", D(2022, 6, 1), "capital_call", 10),
+    ])
+    navs = spark.createDataFrame([("F", D(2022, 3, 31), Decimal(20)), ("F", D(2022, 6, 1), Decimal(25))], "fund_id string, as_of_date date, fund_nav decimal(28,2)")
+    funds = spark.createDataFrame([("F", Decimal("0.1"), Decimal("0.2"))], "fund_id string, hurdle_rate decimal(8,4), carry_rate decimal(8,4)")
+    first, second = INV.fund_carry_accrual(navs, funds, flows).orderBy("as_of_date").collect()
+    assert tuple(first)[3:] == pytest.approx((0, 40, 0.2 * 60)) and tuple(second)[3:] == pytest.approx((10, 40, 0.2 * 55))
+
+
+def test_ownership_and_closing_values_add_up(spark):
+    rows = Q.investor_statements(spark, data_dir("sf0.01"))
+    sums = rows.filter("ownership IS NOT NULL").groupBy("fund_id", "as_of_date").agg(F.sum("ownership").alias("owned"), F.sum("closing_nav").alias("value"))
+    for r in sums.join(Q.asof_fund_nav(spark, data_dir("sf0.01")), ["fund_id", "as_of_date"]).collect():
+        assert r.owned == pytest.approx(1) and (r.fund_nav is None or r.value == pytest.approx(float(r.fund_nav)))
+
+
+def test_the_day_a_report_was_sent_is_that_in_utc(spark):
+    days = ("2024-08-15T00:00:00+00:00", "2024-08-14T20:00:00-04:00", "2024-08-15T09:00:00+09:00")
+    first, *others = (sorted(map(str, Q.lp_report_restatements(spark, data_dir("sf0.01"), sent_at=t).collect())) for t in days)
+    assert first and others == [first, first]
