@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from . import refresh as R
 from ..operators import analytics as A
 from ..operators import currency as C
+from ..operators import gains as G
 from ..operators import investors as INV
 from ..operators import marts as M
 from ..operators import prediction as P
@@ -250,6 +251,11 @@ def merge_trade_updates(spark: SparkSession, source_dir: str, target: str | None
     return merge_deliveries(spark, target, [deliveries], "trade_id").select(*deliveries.columns)
 
 
+def realized_gains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gain or loss of every trade that closes a holding or a short position, first in, first out."""
+    return G.realized_gains(merge_trade_updates(spark, source_dir))
+
+
 def merge_cashflow_updates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the cashflow deliveries in ``source_dir`` into a current cashflows table (one row per cashflow id)."""
     deliveries = read_source(spark, source_dir, "raw_cashflows")
