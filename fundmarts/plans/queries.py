@@ -27,6 +27,9 @@ from ..sources.io import read_model, read_raw_tables, read_source, write_models
 from ..sources.merge import merge_deliveries
 from ..sources.merge import quarantine_invalid_trades as quarantine_invalid_trades_split
 from ..sources.schemas import TIMESTAMPED_TABLES
+from .closing import close_quarter
+from .comparison import compare_model_sets
+from .history import trade_version_history
 from .incremental import incremental_pnl_refresh
 from .models import ModelSet, models_from
 

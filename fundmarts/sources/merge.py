@@ -46,6 +46,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/v{s['version']}")
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of all versions together, for tables whose versions only add rows."""
+        s = self.state()
+        return None if s is None else self.spark.read.parquet(*[f"{self.path}/v{v}" for v in range(s["version"] + 1)])
+
     def commit(self, df: DataFrame, batch: int | None = None, meta: dict | None = None) -> int:
         """Write ``df`` as the next version and make it current; returns the version number.
 
