@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.windows import keep_least
 from ..session import work_dir
 from ..sources.merge import VersionedTable, upsert_latest
 from ..sources.schemas import raw_schema
@@ -206,37 +207,28 @@ def _source(source_dir: str, table: str) -> str:
 # ---------------------------------------------------------------- first delivery per trade
 
 
-def _first_delivery(key, frames, state):
-    """Emit a trade id's earliest delivery the first time the id is seen; later ones are dropped."""
-    pdf = pd.concat(list(frames), ignore_index=True)
-    if state.exists:
-        yield pdf.iloc[0:0]
-        return
-    state.update((True,))
-    yield pdf.loc[[pdf["loaded_at"].idxmin()]]
-
-
 def stream_trade_dedup(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Forward each trade id once, as its earliest delivery; later deliveries are dropped.
 
-    Spark's state store remembers which ids were forwarded. Each batch's
-    forwarded rows are written to the ``forwarded`` table, one folder per
-    batch (rewritten, not appended, when a batch is replayed).
+    Each batch is reduced to the earliest delivery of every id in it, and adds
+    those whose id is not in the ``forwarded`` table yet. A batch that is
+    replayed after a restart is skipped, or written anew if it was not finished.
     """
     paths = StreamPaths(root or work_dir(spark, "stream_trade_dedup"))
-    forwarded = paths.table("forwarded")
-    columns = raw_schema("raw_trades").fieldNames()
-    firsts = (
-        delivery_stream(spark, _source(source_dir, "raw_trades"), "raw_trades", files_per_batch)
-        .groupBy("trade_id")
-        .applyInPandasWithState(_first_delivery, raw_schema("raw_trades"), "seen boolean", "append", "NoTimeout")
-    )
+    forwarded = VersionedTable(spark, paths.table("forwarded"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(f"{forwarded}/batch={batch_id}")
-
-    _run(firsts, paths, handle)
-    return spark.read.schema(raw_schema("raw_trades")).parquet(f"{forwarded}/batch=*").select(*columns)
+        last = forwarded.last_batch()
+        if last is not None and batch_id <= last:
+            return
+        firsts, known = keep_least(batch, ["trade_id"], ["loaded_at"]), forwarded.read_all()
+        if known is not None:
+            known = known.select(F.col("trade_id").alias("_forwarded"))
+            firsts = firsts.join(known, F.col("trade_id").eqNullSafe(F.col("_forwarded")), "left_anti")
+        forwarded.commit(firsts, batch_id)
+
+    _run(delivery_stream(spark, _source(source_dir, "raw_trades"), "raw_trades", files_per_batch), paths, handle)
+    return forwarded.read_all()
 
 
 # ---------------------------------------------------------------- latest holding

@@ -99,3 +99,11 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     again = ST.stream_trade_totals(spark, str(incoming), root=root, files_per_batch=1).collect()
     assert sorted(map(str, first)) == sorted(map(str, again))
     assert len(first) > 0
+
+
+@pytest.mark.parametrize("name", ["stream_trade_dedup"])
+def test_ids_are_remembered_in_tables_not_in_memory(spark, tmp_path, name):
+    """Known ids are a stored table that batches are joined with; a state store would hold them all in the executors."""
+    getattr(ST, name)(spark, data_dir("sf0.01"), root=str(tmp_path))
+    assert (tmp_path / "checkpoint" / "offsets").exists()
+    assert not (tmp_path / "checkpoint" / "state").exists()
