@@ -8,10 +8,12 @@ kept in the stream's checkpoint folder; per-key state and results are
 batch applied, so a batch replayed after a restart is skipped and nothing is
 lost or counted twice. Every batch publishes an updated result as rows arrive.
 
-Per-key state lives in Spark's state store wherever the result allows it: the
-latest holding per portfolio and instrument is a streaming aggregation, and
-the trade and cashflow totals keep each id's current version with
-``applyInPandasWithState`` and fold only signed changes into their totals.
+What a job remembers per id is a stored table too. The trade and cashflow totals
+keep every id's versions and fold only signed changes into their totals, and the
+first-delivery stream looks up which ids it forwarded. Each batch meets these
+tables in joins, so neither the number of ids nor the size of a batch is bounded
+by memory. The latest holding per portfolio and instrument is a streaming
+aggregation in Spark's state store.
 """
 
 from __future__ import annotations
@@ -19,11 +21,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.windows import keep_least
+from ..operators.windows import keep_greatest, keep_least
 from ..session import work_dir
 from ..sources.merge import VersionedTable, upsert_latest
 from ..sources.schemas import raw_schema
@@ -64,66 +65,52 @@ def _run(stream: DataFrame, paths: StreamPaths, handle: Callable[[DataFrame, int
 
 # ---------------------------------------------------------------- corrections-aware totals
 
-TRADE_STATE = "loaded_at timestamp, portfolio_id string, settled boolean, notional decimal(18,2)"
-TRADE_DELTA = "portfolio_id string, d_trades bigint, d_priced bigint, d_gross decimal(28,2), d_net decimal(28,2)"
-CASHFLOW_STATE = "loaded_at timestamp, fund_id string, portfolio_id string, cashflow_date date, cashflow_type string, amount decimal(18,2)"
-CASHFLOW_DELTA = (
-    "fund_id string, portfolio_id string, cashflow_date date, d_cashflows bigint, "
-    "d_called decimal(28,2), d_distributed decimal(28,2), d_net decimal(28,2)"
-)
 
+def newer_versions(known: DataFrame | None, deliveries: DataFrame, key: str) -> DataFrame:
+    """The ids whose latest delivery is newer than the one known: it as ``new``, the version it replaces as ``old``.
 
-def _latest_delivery(frames) -> pd.Series:
-    pdf = pd.concat(list(frames), ignore_index=True)
-    return pdf.loc[pdf["loaded_at"].idxmax()]
+    ``known`` holds earlier results of this function, or is None. Of its rows
+    only those of delivered ids are compared, so a small batch costs no more
+    than a scan of them.
+    """
+    version = F.struct("loaded_at", *[c for c in deliveries.columns if c not in (key, "loaded_at")])
+    latest = keep_greatest(deliveries, [key], ["loaded_at"]).select(key, version.alias("new"))
+    if known is None:
+        return latest.withColumn("old", F.lit(None).cast(latest.schema["new"].dataType))
+    delivered = deliveries.select(F.col(key).alias("_delivered"))
+    known = known.select(F.col(key).alias("_id"), F.col("new").alias("old"))
+    known = known.join(delivered, F.col("_id").eqNullSafe(F.col("_delivered")), "left_semi")
+    current = keep_greatest(known, ["_id"], ["old"])  # greatest by load time, the first field
+    joined = latest.join(current, F.col(key).eqNullSafe(F.col("_id")), "left")
+    return joined.filter(F.col("old").isNull() | (F.col("new.loaded_at") > F.col("old.loaded_at"))).select(key, "new", "old")
+
+
+def _signed(changes: DataFrame) -> DataFrame:
+    """Each new version with ``sign`` 1 and each replaced one with -1."""
+    versions = F.array(*[F.struct(F.lit(n).alias("sign"), F.col(c).alias("version")) for c, n in (("new", 1), ("old", -1))])
+    return changes.select(F.inline(versions)).filter(F.col("version").isNotNull()).select("sign", "version.*")
+
+
+def _trade_contributions(changes: DataFrame) -> DataFrame:
+    notional, sign = F.col("notional_amount"), F.col("sign")
+    return _signed(changes).filter(F.col("status") == "settled").select(
+        "portfolio_id",
+        sign.cast("bigint").alias("d_trades"),
+        F.when(notional.isNotNull(), sign).otherwise(0).cast("bigint").alias("d_priced"),
+        (sign * F.abs(notional)).cast("decimal(28,2)").alias("d_gross"),
+        (sign * notional).cast("decimal(28,2)").alias("d_net"),
+    )
 
 
-def _trade_versions(key, frames, state):
-    """Per trade id: retract the previous version's contribution and add the latest one's."""
-    latest = _latest_delivery(frames)
-    rows = []
-    if state.exists:
-        old_loaded, old_portfolio, old_settled, old_notional = state.get
-        if pd.Timestamp(old_loaded) >= pd.Timestamp(latest["loaded_at"]):
-            yield pd.DataFrame(rows, columns=["portfolio_id", "d_trades", "d_priced", "d_gross", "d_net"])
-            return
-        if old_settled:
-            priced = old_notional is not None
-            rows.append((old_portfolio, -1, -1 if priced else 0, -abs(old_notional) if priced else None, -old_notional if priced else None))
-    notional = None if pd.isna(latest["notional_amount"]) else latest["notional_amount"]
-    portfolio = None if pd.isna(latest["portfolio_id"]) else latest["portfolio_id"]
-    settled = latest["status"] == "settled"
-    if settled:
-        priced = notional is not None
-        rows.append((portfolio, 1, 1 if priced else 0, abs(notional) if priced else None, notional))
-    state.update((latest["loaded_at"], portfolio, bool(settled), notional))
-    yield pd.DataFrame(rows, columns=["portfolio_id", "d_trades", "d_priced", "d_gross", "d_net"])
-
-
-def _cashflow_versions(key, frames, state):
-    """Per cashflow id: retract the previous version's contribution and add the latest one's."""
-    latest = _latest_delivery(frames)
-    columns = ["fund_id", "portfolio_id", "cashflow_date", "d_cashflows", "d_called", "d_distributed", "d_net"]
-
-    def contribution(fund, portfolio, day, kind, amount, sign):
-        value = None if amount is None else sign * amount
-        return (fund, portfolio, day, sign, value if kind == "capital_call" else None,
-                value if kind == "distribution" else None, value)
-
-    def clean(v):
-        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-    rows = []
-    if state.exists:
-        old = state.get
-        if pd.Timestamp(old[0]) >= pd.Timestamp(latest["loaded_at"]):
-            yield pd.DataFrame(rows, columns=columns)
-            return
-        rows.append(contribution(old[1], old[2], old[3], old[4], old[5], -1))
-    new = tuple(clean(latest[c]) for c in ("fund_id", "portfolio_id", "cashflow_date", "cashflow_type", "amount"))
-    rows.append(contribution(*new, 1))
-    state.update((latest["loaded_at"], *new))
-    yield pd.DataFrame(rows, columns=columns)
+def _cashflow_contributions(changes: DataFrame) -> DataFrame:
+    kind, amount = F.col("cashflow_type"), (F.col("sign") * F.col("amount")).cast("decimal(28,2)")
+    return _signed(changes).select(
+        "fund_id", "portfolio_id", "cashflow_date",
+        F.col("sign").cast("bigint").alias("d_cashflows"),
+        F.when(kind == "capital_call", amount).alias("d_called"),
+        F.when(kind == "distribution", amount).alias("d_distributed"),
+        amount.alias("d_net"),
+    )
 
 
 def _fold(result: VersionedTable, deltas: DataFrame, keys: list[str], measures: list[str], batch_id: int) -> None:
@@ -139,26 +126,39 @@ def _fold(result: VersionedTable, deltas: DataFrame, keys: list[str], measures:
     result.commit(typed, batch_id)
 
 
+def _run_totals(
+    deliveries: DataFrame, paths: StreamPaths, key: str, contributions: Callable[[DataFrame], DataFrame], by: list[str], measures: list[str]
+) -> DataFrame:
+    """Keep the versions of every ``key`` and the totals of their contributions; returns the totals."""
+    versions = VersionedTable(deliveries.sparkSession, paths.table("versions"))
+    totals = VersionedTable(deliveries.sparkSession, paths.table("totals"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        last = versions.last_batch()
+        if last is None or batch_id > last:
+            versions.commit(newer_versions(versions.read_all(), batch, key), batch_id)
+        if batch_id == versions.last_batch():  # also if an earlier run stopped between the two tables
+            _fold(totals, contributions(versions.read()), by, measures, batch_id)
+
+    _run(deliveries, paths, handle)
+    return totals.read()
+
+
 def stream_trade_totals(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Settled trade count and notional per portfolio, maintained from the trade delivery stream.
 
-    Spark's state store keeps each trade's current version (its delivery with
-    the greatest load time). A newer version emits the retraction of the old
-    contribution and the new one, so a correction that cancels a trade removes
-    it from the totals; a late older delivery changes nothing. Each batch folds
-    only these signed contributions into the per-portfolio totals.
+    A trade's current version is its delivery with the greatest load time. A
+    newer version retracts the old contribution and adds its own, so a
+    correction that cancels a trade removes it from the totals; a late older
+    delivery changes nothing. Each batch folds only these signed contributions
+    into the per-portfolio totals.
     """
     paths = StreamPaths(root or work_dir(spark, "stream_trade_totals"))
-    result = VersionedTable(spark, paths.table("totals"))
-    deltas = (
-        delivery_stream(spark, _source(source_dir, "raw_trades"), "raw_trades", files_per_batch)
-        .select("trade_id", "portfolio_id", "status", "notional_amount", "loaded_at")
-        .groupBy("trade_id")
-        .applyInPandasWithState(_trade_versions, TRADE_DELTA, TRADE_STATE, "append", "NoTimeout")
+    deliveries = delivery_stream(spark, _source(source_dir, "raw_trades"), "raw_trades", files_per_batch).select(
+        "trade_id", "portfolio_id", "status", "notional_amount", "loaded_at"
     )
     measures = ["d_trades", "d_priced", "d_gross", "d_net"]
-    _run(deltas, paths, lambda batch, batch_id: _fold(result, batch, ["portfolio_id"], measures, batch_id))
-    totals = result.read()
+    totals = _run_totals(deliveries, paths, "trade_id", _trade_contributions, ["portfolio_id"], measures)
     return totals.filter(F.col("d_trades") > 0).select(
         "portfolio_id",
         F.col("d_trades").alias("num_trades"),
@@ -170,22 +170,17 @@ def stream_trade_totals(spark: SparkSession, source_dir: str, root: str | None =
 def stream_cashflow_totals(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Called, distributed and net amounts per fund and portfolio from the cashflow delivery stream.
 
-    Each cashflow's current version lives in Spark's state store; a re-dated
-    correction retracts the original. Totals are folded per fund, portfolio
+    A cashflow's current version is its delivery with the greatest load time; a
+    re-dated correction retracts the original. Totals are folded per fund, portfolio
     and date, so the latest cashflow date stays exact when a date is retracted.
     """
     paths = StreamPaths(root or work_dir(spark, "stream_cashflow_totals"))
-    result = VersionedTable(spark, paths.table("totals"))
-    deltas = (
-        delivery_stream(spark, _source(source_dir, "raw_cashflows"), "raw_cashflows", files_per_batch)
-        .select("cashflow_id", "fund_id", "portfolio_id", "cashflow_date", "cashflow_type", "amount", "loaded_at")
-        .groupBy("cashflow_id")
-        .applyInPandasWithState(_cashflow_versions, CASHFLOW_DELTA, CASHFLOW_STATE, "append", "NoTimeout")
+    deliveries = delivery_stream(spark, _source(source_dir, "raw_cashflows"), "raw_cashflows", files_per_batch).select(
+        "cashflow_id", "fund_id", "portfolio_id", "cashflow_date", "cashflow_type", "amount", "loaded_at"
     )
     keys = ["fund_id", "portfolio_id", "cashflow_date"]
     measures = ["d_cashflows", "d_called", "d_distributed", "d_net"]
-    _run(deltas, paths, lambda batch, batch_id: _fold(result, batch, keys, measures, batch_id))
-    live = result.read().filter(F.col("d_cashflows") > 0)
+    live = _run_totals(deliveries, paths, "cashflow_id", _cashflow_contributions, keys, measures).filter(F.col("d_cashflows") > 0)
     return live.groupBy("fund_id", "portfolio_id").agg(
         _zero_sum("d_called").alias("called"),
         _zero_sum("d_distributed").alias("distributed"),

@@ -101,9 +101,33 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     assert len(first) > 0
 
 
-@pytest.mark.parametrize("name", ["stream_trade_dedup"])
+@pytest.mark.parametrize("name", ["stream_trade_totals", "stream_cashflow_totals", "stream_trade_dedup"])
 def test_ids_are_remembered_in_tables_not_in_memory(spark, tmp_path, name):
     """Known ids are a stored table that batches are joined with; a state store would hold them all in the executors."""
     getattr(ST, name)(spark, data_dir("sf0.01"), root=str(tmp_path))
     assert (tmp_path / "checkpoint" / "offsets").exists()
     assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_a_run_stopped_between_versions_and_totals_counts_the_batch_once(spark, tmp_path, monkeypatch):
+    """The second file moves trade a to another portfolio and cancels b (made-up trades)."""
+    schema = raw_schema("raw_trades")
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    files = ([("a", "P1", "settled", 1), ("b", "P1", "settled", 1), ("c", "P1", "settled", 5)], [("a", "P2", "settled", 2), ("b", "P1", "failed", 2), ("c", "P9", "settled", 2)])
+
+    def deliver(n):
+        full = [{"trade_id": i, "portfolio_id": p, "status": s, "loaded_at": dt.datetime(2024, 3, t)} for i, p, s, t in files[n]]
+        pq.write_table(spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in full], schema).toArrow(), incoming / f"raw_trades-{n}.parquet")
+
+    def totals():
+        return {r.portfolio_id: r.num_trades for r in ST.stream_trade_totals(spark, str(incoming), root=str(tmp_path / "job")).collect()}
+
+    deliver(0)
+    assert totals() == {"P1": 3}
+    deliver(1)
+    with monkeypatch.context() as patched:
+        patched.setattr(ST, "_fold", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            totals()
+    assert totals() == totals() == {"P1": 1, "P2": 1}
