@@ -29,6 +29,12 @@ def test_trades_are_shuffled_without_the_attributes_of_their_owners(spark):
         assert not any(columns & {"instrument_name", "counterparty_name", "portfolio_name"} for columns in trades)
 
 
+def test_equal_rows_meet_before_repeats_are_dropped(spark):
+    models = models_from(spark, data_dir("sf0.001"))
+    for name, key in (("stg_trades", "trade_id"), ("stg_positions", "position_id"), ("stg_cashflows", "cashflow_id"), ("stg_valuations", "valuation_id")):
+        assert any(key in columns for columns in _repartitioned(models[name]))
+
+
 def test_numbered_rows_join_back_one_to_one(spark):
     owners = numbered(spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "y"), ("b", None)], "id string, name string"), "id")
     rows = spark.createDataFrame([("a",), ("b",), ("c",)], "id string").join(owners.select("id", "_id_copy"), "id")
