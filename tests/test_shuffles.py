@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from fundmarts.operators import staging
 from fundmarts.operators.joins import numbered
 from fundmarts.plans.models import models_from
+from fundmarts.sources.io import read_source, stored_bytes
 
 from .conftest import data_dir
 
@@ -35,6 +37,12 @@ def test_equal_rows_meet_before_repeats_are_dropped(spark):
         assert any(key in columns for columns in _repartitioned(models[name]))
 
 
+def test_a_large_table_is_dealt_to_more_tasks_than_a_small_one(spark, monkeypatch):
+    trades = read_source(spark, data_dir("sf0.001"), "raw_trades")
+    monkeypatch.setattr(staging, "TASK_BYTES", stored_bytes(trades) // 20)
+    assert staging.stg_trades(trades).rdd.getNumPartitions() == staging.task_count(trades) >= 20
+
+
 def test_numbered_rows_join_back_one_to_one(spark):
     owners = numbered(spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "y"), ("b", None)], "id string, name string"), "id")
     rows = spark.createDataFrame([("a",), ("b",), ("c",)], "id string").join(owners.select("id", "_id_copy"), "id")
