@@ -60,7 +60,7 @@ def incremental_pnl_refresh(
     newest = new.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
     if newest is None:
         return table.read()
-    touched = new.select("portfolio_id").distinct()
+    touched = F.broadcast(new.select("portfolio_id").distinct())  # ids alone; deliveries are not shuffled to meet them
     # Only what was loaded up to the recorded time, so that rows arriving during the run are left for the next one.
     redone = _pnl_of(raw, lambda df: df.filter(F.col("loaded_at") <= _at(newest)).join(touched, "portfolio_id", "left_semi"))
     kept = table.read().join(touched, "portfolio_id", "left_anti")
