@@ -61,7 +61,7 @@ def plan_without_broadcasts(spark, name: str) -> str:
 
 
 @pytest.mark.parametrize("name, keys", [
-    ("int_trade_enriched", "portfolio_id#, instrument_id#, trade_date#"),
+    ("int_trade_enriched", "portfolio_id#, trade_date#"),
     ("int_daily_positions", "portfolio_id#, instrument_id#"),
     ("fact_trade_activity", "portfolio_id#, trade_date#"),
 ])

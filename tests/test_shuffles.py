@@ -43,6 +43,13 @@ def test_a_large_table_is_dealt_to_more_tasks_than_a_small_one(spark, monkeypatc
     assert staging.stg_trades(trades).rdd.getNumPartitions() == staging.task_count(trades) >= 20
 
 
+def test_staged_rows_are_dealt_once_for_the_models_built_on_them(spark):
+    models = models_from(spark, data_dir("sf0.001"), as_of="2024-12-31")
+    raw = {key: set(models.raw[table].columns) - {"loaded_at"} for key, table in (("trade_id", "raw_trades"), ("position_id", "raw_positions"))}
+    for name, key in (("int_trade_enriched", "trade_id"), ("fact_trade_activity", "trade_id"), ("int_daily_positions", "position_id")):
+        assert all(columns == raw[key] for columns in _repartitioned(models[name]) if key in columns)
+
+
 def test_numbered_rows_join_back_one_to_one(spark):
     owners = numbered(spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "y"), ("b", None)], "id string, name string"), "id")
     rows = spark.createDataFrame([("a",), ("b",), ("c",)], "id string").join(owners.select("id", "_id_copy"), "id")
