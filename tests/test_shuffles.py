@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import functions as F
+
 from fundmarts.operators import staging
 from fundmarts.operators.joins import numbered
 from fundmarts.plans.models import models_from
 from fundmarts.sources.io import read_source, stored_bytes
 
 from .conftest import data_dir
+from .test_plans import plan_text
 
 
 def _repartitioned(df) -> list[set[str]]:
@@ -50,6 +55,32 @@ def test_staged_rows_are_dealt_once_for_the_models_built_on_them(spark):
         assert all(columns == raw[key] for columns in _repartitioned(models[name]) if key in columns)
 
 
+def _dealt_by(df, column: str) -> list[str]:
+    """The keys of every shuffle that deals rows by ``column`` and perhaps others."""
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan_text(df)))
+    return [k for k in keys if column in k.split(", ")]
+
+
+def test_positions_are_dealt_by_day_once_for_their_totals(spark, tmp_path):
+    models = models_from(spark, data_dir("sf0.001"))
+    for name in ("stg_positions", "int_daily_positions"):
+        models[name].write.parquet(f"{tmp_path}/{name}")
+    for name in ("stg_positions", "int_daily_positions"):
+        models.replace(name, spark.read.parquet(f"{tmp_path}/{name}"))
+    for name in ("int_portfolio_attribution", "fact_portfolio_pnl"):
+        assert _dealt_by(models[name], "position_date") == ["portfolio_id, position_date"]
+
+
+def test_instruments_of_a_day_are_counted_once_for_each_owner(spark):
+    models = models_from(spark, data_dir("sf0.001"))
+    held = models["int_daily_positions"].where("portfolio_id IS NOT NULL").limit(20).cache()
+    twice = held.unionByName(held).unionByName(held.withColumn("fund_id", F.lit("other")))
+    models.replace("int_daily_positions", twice)
+    expected = twice.groupBy("portfolio_id", "fund_id", "position_date").agg(F.countDistinct("instrument_id")).collect()
+    found = models["fact_portfolio_pnl"].select("portfolio_id", "fund_id", "pnl_date", "num_positions").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(map(tuple, expected), key=str)
+
+
 def test_numbered_rows_join_back_one_to_one(spark):
     owners = numbered(spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "y"), ("b", None)], "id string, name string"), "id")
     rows = spark.createDataFrame([("a",), ("b",), ("c",)], "id string").join(owners.select("id", "_id_copy"), "id")
