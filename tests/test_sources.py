@@ -92,3 +92,9 @@ def test_a_missing_column_is_an_error_in_every_query_that_reads_the_table(spark,
         else:
             with pytest.raises(ValueError, match="cost_basis"):
                 query(spark, str(tmp_path))
+
+
+def test_raw_tables_are_stored_compactly(spark, tmp_path):
+    load_raw_tables(spark, data_dir("sf0.001"), str(tmp_path))
+    files = list(tmp_path.rglob("part-*.parquet"))
+    assert files and all(".zstd." in f.name for f in files)
