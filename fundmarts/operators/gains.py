Deal trades out once for realized_gains

Symptom: realized_gains shuffled every trade about five times, and shuffled data grew faster than the trades (power 1.09 from 28 thousand to 280 thousand trades).
Evidence: Over 2.8 million trades 851 MB were shuffled and 75 CPU seconds spent. Running totals were made per day although a holding has few trades a day, and all trades were joined with the list of very large holdings, which is mostly empty.
Fix: The trades of a holding meet in one task, in one shuffle, and are added up and matched there. Only holdings with over a million trades take the longer way; they are searched for in portfolios of that size only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1415 -> 829 s, shuffle 9.22 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 805 -> 906 MB; at 6 GB of input CPU 6381 -> 3357 s, shuffle 56.96 -> 18.76 GB, spill 0.00 -> 0.00 GB, read 14.69 -> 14.69 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 1007 -> 839 MB; with hot keys, at 1 GB of input CPU 1424 -> 931 s, shuffle 8.86 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 738 -> 1040 MB.

@@ -27,60 +27,76 @@ def _tradable(trades: DataFrame) -> DataFrame:
     return kept.select(*HOLDING, "trade_date", "trade_id", "quantity", "price", (F.col("trade_type") == "buy").alias("bought"))
 
 
-def _overlaps(placed: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Each stretch of quantity with the ``purchase`` and the ``sale`` that cover it.
+def _placed(legs: DataFrame, whole: bool) -> DataFrame:
+    """Each trade as a ``purchase`` or a ``sale``, with the quantity traded before it on its own side as its ``start``."""
+    placed = running_totals(legs, [*HOLDING, "bought"], "trade_date", [F.col("trade_id")], {"end": F.col("quantity")}, "decimal(28,4)", whole=whole)
+    start = (F.col("end") - F.col("quantity")).cast("decimal(28,4)")
+    trade = F.struct("end", "trade_date", "trade_id", "price")
+    sides = [F.when(F.col("bought"), trade).alias("purchase"), F.when(~F.col("bought"), trade).alias("sale")]
+    return placed.select(*[c for c in legs.columns if c in (*HOLDING, "width")], start.alias("start"), *sides)
 
-    A holding with very many trades is cut into the ``stretches`` of quantity
-    given for it. What covers the start of a stretch began in an earlier one
-    and is handed on to it.
-    """
-    stretch = F.coalesce(F.floor(F.col("start").cast("double") / F.col("width")), F.lit(0))
-    sides = [F.when(F.col("bought"), F.col("trade")).alias("purchase"), F.when(~F.col("bought"), F.col("trade")).alias("sale")]
 
-    def cut(how: str) -> DataFrame:
-        return placed.join(stretches, HOLDING, how).select(*HOLDING, stretch.alias("stretch"), "start", *sides)
+def _cut(placed: DataFrame) -> DataFrame:
+    """Holdings with very many trades, cut into stretches of quantity as wide as their ``width``.
 
+    What covers the start of a stretch began in an earlier one and is handed on
+    to it.
+    """
+    cut = placed.select(*HOLDING, F.floor(F.col("start").cast("double") / F.col("width")).alias("stretch"), "start", "purchase", "sale")
     before = Window.partitionBy(*HOLDING).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
-        cut("inner").groupBy(*HOLDING, "stretch").agg(F.max("purchase").alias("purchase"), F.max("sale").alias("sale"))
+        cut.groupBy(*HOLDING, "stretch").agg(F.max("purchase").alias("purchase"), F.max("sale").alias("sale"))
         .select(*HOLDING, "stretch", F.lit(None).cast("decimal(28,4)").alias("start"),
                 *[F.last(side, ignorenulls=True).over(before).alias(side) for side in ("purchase", "sale")])
     )
-    so_far = Window.partitionBy(*HOLDING, "stretch").orderBy(F.col("start").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    covering = [F.last(side, ignorenulls=True).over(so_far).alias(side) for side in ("purchase", "sale")]
-    covered = cut("left").unionByName(handed_on).repartition(*HOLDING, "stretch").select(*HOLDING, "start", *covering)
-    quantity = (F.least("purchase.end", "sale.end") - F.col("start")).cast("decimal(18,4)")
-    return covered.filter("purchase IS NOT NULL AND sale IS NOT NULL").withColumn("quantity", quantity).filter("quantity > 0")
+    return cut.unionByName(handed_on).repartition(*HOLDING, "stretch")
 
 
-def realized_gains(trades: DataFrame, trades_per_task: int = 1_000_000) -> DataFrame:
-    """Gain or loss of every trade that closes open quantity, in the order of trade date and trade id.
-
-    ``trades`` has one row per trade id. Only settled purchases, sales and short
-    sales with a positive quantity, a date, a price, a portfolio and an
-    instrument count. A sale beyond the holding opens a short position, which
-    later purchases close. Prices are taken as stored, without commission. The
-    trades of one holding are shared out among tasks beyond ``trades_per_task``.
-    """
-    legs = _tradable(trades)
-    placed = running_totals(legs, [*HOLDING, "bought"], "trade_date", [F.col("trade_id")], {"end": F.col("quantity")}, "decimal(28,4)")
-    start = (F.col("end") - F.col("quantity")).cast("decimal(28,4)")
-    placed = placed.select(*HOLDING, "bought", start.alias("start"), F.struct("end", "trade_date", "trade_id", "price").alias("trade"))
-
-    stretches = (
-        legs.groupBy(*HOLDING).agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").cast("double").alias("total"))
-        .filter(F.col("n") > trades_per_task)
-        .select(*HOLDING, (F.col("total") / F.ceil(F.col("n") / trades_per_task)).alias("width"))
-    )
+def _closed(placed: DataFrame, *within: str) -> DataFrame:
+    """What each trade closes, from the purchase and the sale that cover each stretch of quantity ``within`` a holding."""
+    so_far = Window.partitionBy(*HOLDING, *within).orderBy(F.col("start").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    covering = [F.last(side, ignorenulls=True).over(so_far).alias(side) for side in ("purchase", "sale")]
+    covered = placed.select(*HOLDING, "start", *covering).filter("purchase IS NOT NULL AND sale IS NOT NULL")
+    quantity = (F.least("purchase.end", "sale.end") - F.col("start")).cast("decimal(18,4)")
     closing = F.greatest(*[F.struct(f"{side}.trade_date", f"{side}.trade_id") for side in ("purchase", "sale")])
 
     def value(side: str):
         return F.round(F.sum(F.col("quantity") * F.col(f"{side}.price")), 2).cast("decimal(28,2)")
 
     return (
-        _overlaps(placed, stretches)
+        covered.withColumn("quantity", quantity).filter("quantity > 0")
         .groupBy(closing.alias("closing"), *HOLDING)
         .agg(F.sum("quantity").alias("closed_quantity"), value("sale").alias("proceeds"), value("purchase").alias("cost"))
         .select("closing.trade_id", *HOLDING, "closing.trade_date", "closed_quantity", "proceeds", "cost",
                 (F.col("proceeds") - F.col("cost")).alias("realized_gain"))
     )
+
+
+def _large_holdings(legs: DataFrame, trades_per_task: int) -> DataFrame:
+    """Holdings with more than ``trades_per_task`` trades, and how wide a stretch of quantity one task gets."""
+    # Only these portfolios can have such a holding, so most trades need not be counted by holding.
+    busy = legs.groupBy("portfolio_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > trades_per_task).select("portfolio_id")
+    return (
+        legs.join(F.broadcast(busy), "portfolio_id", "left_semi")
+        .groupBy(*HOLDING).agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").cast("double").alias("total"))
+        .filter(F.col("n") > trades_per_task)
+        .select(*HOLDING, (F.col("total") / F.ceil(F.col("n") / trades_per_task)).alias("width"))
+    )
+
+
+def realized_gains(trades: DataFrame, trades_per_task: int = 1_000_000) -> DataFrame:
+    """Gain or loss of every trade that closes open quantity, in the order of trade date and trade id.
+
+    ``trades`` has one row per trade id. Only settled purchases, sales and short
+    sales with a positive quantity, a date, a price, a portfolio and an
+    instrument count. A sale beyond the holding opens a short position, which
+    later purchases close. Prices are taken as stored, without commission. The
+    trades of one holding meet in one task, in a single shuffle; beyond
+    ``trades_per_task`` they are shared out among tasks.
+    """
+    legs = _tradable(trades)
+    large = _large_holdings(legs, trades_per_task)
+    sized = legs.join(F.broadcast(large), HOLDING, "left")  # at most one large holding for every trades_per_task trades
+    whole = sized.filter("width IS NULL").drop("width").repartition(*HOLDING)
+    shared = sized.filter("width IS NOT NULL")
+    return _closed(_placed(whole, True)).unionByName(_closed(_cut(_placed(shared, False)), "stretch"))

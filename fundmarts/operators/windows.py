@@ -61,6 +61,7 @@ def running_totals(
     values: Mapping[str, Column],
     result_type: str | None = None,
     dealt: bool = False,
+    whole: bool = False,
 ) -> DataFrame:
     """Append running sums of ``values`` per ``by``, ordered by ``day`` then ``tiebreak``.
 
@@ -69,7 +70,14 @@ def running_totals(
     plain ``sum`` over a window. ``by`` columns may be NULL (NULL is a group).
     ``dealt`` says that the rows are partitioned by ``by`` and ``day`` already,
     and that no ``by`` column is NULL; they are not shuffled again then.
+    ``whole`` says that the rows of each group fit one task; one window then
+    adds them up, without totals per day.
     """
+    if whole:
+        so_far = Window.partitionBy(*by).orderBy(F.col(day).asc_nulls_last(), *tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = {name: F.sum(value).over(so_far) for name, value in values.items()}
+        return df.select("*", *[(total.cast(result_type) if result_type else total).alias(name) for name, total in sums.items()])
+
     by_keys: list[Column] = []
     for i, c in enumerate(by):
         by_keys += [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_b{i}"), F.col(c).isNull().alias(f"_n{i}")]

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fundmarts.operators.windows import keep_greatest, keep_least
+from fundmarts.operators.windows import keep_greatest, keep_least, running_totals
 from fundmarts.streaming.jobs import max_before
 
 
@@ -43,3 +43,15 @@ def test_max_before_uses_only_strictly_earlier_rows(spark):
     for i, ts, _ in rows:
         earlier = [d for _, t, d in rows if t < ts] + [dt.date(2024, 1, 10)]
         assert got[i] == max(earlier)
+
+
+def test_running_totals_are_the_same_over_whole_groups_and_over_days(spark):
+    rng = random.Random(5)
+    days = [None, *(dt.date(2024, 1, d) for d in range(1, 6))]
+    rows = [(i, rng.choice([None, "a", "b"]), rng.choice(days), rng.choice([None, 1, 2, 3])) for i in range(200)]
+    df = spark.createDataFrame(rows, "i int, k string, d date, v int")
+    by_day, whole = (
+        {r.i: r for r in running_totals(df, ["k"], "d", [F.col("i")], {"total": F.col("v")}, "bigint", whole=w).collect()}
+        for w in (False, True)
+    )
+    assert len(whole) == 200 and whole == by_day

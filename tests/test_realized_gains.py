@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict, deque
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -52,7 +53,7 @@ def _replayed(rows: list[tuple]) -> set[tuple]:
     return out
 
 
-@pytest.mark.parametrize("trades_per_task", [1_000_000, 7])
+@pytest.mark.parametrize("trades_per_task", [1_000_000, 100, 7])
 def test_gains_equal_a_replay_of_the_trades(spark, trades_per_task):
     rows = _trades(600)
     gains = realized_gains(spark.createDataFrame(rows, SCHEMA), trades_per_task)
@@ -65,3 +66,12 @@ def test_gains_equal_a_replay_of_the_trades(spark, trades_per_task):
 
 def test_no_trades_give_no_gains(spark):
     assert realized_gains(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_trades_are_dealt_out_once_if_every_holding_fits_a_task(spark):
+    gains = realized_gains(spark.createDataFrame(_trades(600), SCHEMA))
+    gains.collect()
+    run = gains._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", run))
+    assert dealt.count("portfolio_id, instrument_id") == 1
+    assert set(dealt) <= {"portfolio_id, instrument_id", "portfolio_id"}  # the latter only counts trades
