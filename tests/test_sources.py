@@ -59,6 +59,15 @@ def test_a_failed_run_leaves_the_previous_tables_published(spark, tmp_path):
     assert read_model(spark, target, "m").count() == 5
 
 
+def test_written_rows_are_counted_without_reading_them_back(spark, tmp_path, monkeypatch):
+    models = {"some": spark.range(7), "none": spark.range(7).where("id > 9"), "empty": spark.createDataFrame([], "x int")}
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "read", property(lambda _: pytest.fail("a table was read")))
+        counts = write_models(spark, models, str(tmp_path), "run1")
+    assert counts == {"some": 7, "none": 0, "empty": 0}
+    assert read_model(spark, str(tmp_path), "some").count() == 7
+
+
 def test_freshness_grades_pass_warn_and_error(spark):
     raw = {t: read_source(spark, data_dir("sf0.01"), t) for t in ("raw_trades", "raw_positions", "raw_cashflows", "raw_valuations")}
     newest = raw["raw_trades"].agg(F.max("loaded_at")).first()[0]
